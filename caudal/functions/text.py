@@ -40,8 +40,23 @@ def stop_word_array(stop_words: DataFrame, column: str = "word") -> Column:
         F.raise_error(F.lit("stop-word list is too long to inline")))
 
 
+STOP_COLUMN = "_stop_words"
+
+
+def with_stop_words(df: DataFrame, stop: Column) -> DataFrame:
+    """Bind the stop-word list to a column so lambdas can refer to it.
+
+    Spark does not accept a subquery inside a higher-order function, but a
+    lambda may read a column that holds the subquery's value.
+    """
+    return df.withColumn(STOP_COLUMN, stop)
+
+
 def remove_stop_words(pieces: Column, stop: Column) -> Column:
-    """Drop pieces equal to a stop word (exact, case-sensitive); order and repeats stay."""
+    """Drop pieces equal to a stop word (exact, case-sensitive); order and repeats stay.
+
+    ``stop`` must be a column reference (see :func:`with_stop_words`).
+    """
     return F.filter(pieces, lambda x: ~F.array_contains(stop, x))
 
 

@@ -10,13 +10,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.functions.categories import categories_repr, category_names
-from caudal.functions.text import (char_terms, last_field, remove_stop_words,
-                                   respace_without_stop_words, word_pieces)
+from caudal.functions.text import (STOP_COLUMN, char_terms, last_field, remove_stop_words,
+                                   respace_without_stop_words, with_stop_words, word_pieces)
 
 
 def description_terms(corpus: DataFrame, stop: Column) -> DataFrame:
     """``(item_id, terms)``: description words in order, stop words removed."""
-    return corpus.select("item_id", remove_stop_words(word_pieces("description"), stop).alias("terms"))
+    bound = with_stop_words(corpus, stop)
+    return bound.select("item_id", remove_stop_words(word_pieces("description"), F.col(STOP_COLUMN))
+                        .alias("terms"))
 
 
 def category_terms(items: DataFrame) -> DataFrame:
@@ -32,8 +34,8 @@ def categories_char_terms(items: DataFrame) -> DataFrame:
 def categories_text_char_terms(items: DataFrame, stop: Column) -> DataFrame:
     """``(item_id, terms)``: code points of the bracketed categories text after
     re-spacing it without stop-word pieces (the original recommender's text)."""
-    text = respace_without_stop_words(categories_repr("categories"), stop)
-    return items.select("item_id", char_terms(text).alias("terms"))
+    text = respace_without_stop_words(categories_repr("categories"), F.col(STOP_COLUMN))
+    return with_stop_words(items, stop).select("item_id", char_terms(text).alias("terms"))
 
 
 def metadata_documents(lines: DataFrame) -> DataFrame:
