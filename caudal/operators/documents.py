@@ -21,6 +21,20 @@ def description_terms(corpus: DataFrame, stop: Column) -> DataFrame:
                         .alias("terms"))
 
 
+def description_term_rows(corpus: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """``(item_id, term)``: one row per description word that is not a stop word.
+
+    The count path: pieces are exploded and stop words removed with a hash
+    anti-join (broadcast when the list is proven small), which is cheaper
+    per piece than scanning the list inside a lambda.
+    """
+    from caudal.operators.joins import small_side_join
+
+    pieces = corpus.select("item_id", F.explode(word_pieces("description")).alias("term"))
+    stop = stop_words.select(F.col("word").alias("term"))
+    return small_side_join(pieces, stop, ["term"], ["item_id"], how="left_anti")
+
+
 def category_terms(items: DataFrame) -> DataFrame:
     """``(item_id, terms)``: every category name of every path, repeats kept."""
     return items.select("item_id", category_names("categories").alias("terms"))

@@ -28,6 +28,10 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list
     return b.join(s, [*on, "_salt"], how).drop("_salt")
 
 
+# Every large-side row meets a full copy of the small side in its own salt
+# bucket, so inner, left outer, semi and anti joins keep their meaning.
+
+
 def small_side_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list[str],
                     how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Join ``big`` with ``small``: broadcast when ``small`` is proven small, else salted."""

@@ -25,6 +25,11 @@ def term_frequencies(docs: DataFrame, keys: list[str], terms: str = "terms") ->
     return exploded.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
+def term_row_frequencies(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """``(*keys, term, tf)`` from one row per term occurrence."""
+    return rows.groupBy(*keys, "term").agg(F.count(F.lit(1)).alias("tf"))
+
+
 def document_count(docs: DataFrame) -> Column:
     """Number of documents, as a scalar evaluated once."""
     return docs.agg(F.count(F.lit(1)).cast("bigint")).scalar()

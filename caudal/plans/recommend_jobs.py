@@ -62,15 +62,15 @@ def build_corpus(spark: SparkSession, data_dir: str, threshold: float = _T, text
     else:
         corpus = corpus.join(clusters.select("item_id", "cluster"), "item_id", "left")
     corpus = materialize(corpus, f"{out}/corpus")
-    stop = inputs.stop_words(spark, data_dir)
     if text == DESCRIPTION:
-        docs = documents.description_terms(corpus, stop)
+        rows = documents.description_term_rows(corpus, tables.stop_words(spark, data_dir))
+        tf = terms.term_row_frequencies(rows, ["item_id"])
     elif text == CATEGORIES_CHARS:
-        docs = documents.categories_text_char_terms(corpus, stop)
+        docs = documents.categories_text_char_terms(corpus, inputs.stop_words(spark, data_dir))
+        tf = terms.term_frequencies(docs, ["item_id"])
     else:
         raise ValueError(f"unknown text mode {text!r}")
-    tf = terms.term_frequencies(docs, ["item_id"])
-    weights = materialize(terms.tfidf(tf, terms.document_count(docs)), f"{out}/weights")
+    weights = materialize(terms.tfidf(tf, terms.document_count(corpus)), f"{out}/weights")
     items = corpus.select("item_id", "segment", "cluster")
     return Corpus(items, weights, heads, weights.select("item_id", "term", "tf"))
 

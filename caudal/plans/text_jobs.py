@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.config import run_dir
+from caudal.config import materialize, run_dir
 from caudal.functions.text import STOP_COLUMN, respace_without_stop_words, with_stop_words
 from caudal.operators import documents, popularity, terms
 from caudal.operators.catalog import merge_item_attributes as merge_attributes
@@ -113,21 +113,42 @@ FROM tf JOIN d USING (term), m
 
 # ---- document sets -------------------------------------------------------------------------
 
-def description_documents(spark: SparkSession, data_dir: str,
+def _corpus(spark: SparkSession, data_dir: str, job: str, threshold: float = _T) -> DataFrame:
+    """The similarity corpus ``(item_id, description)``, written once for this run."""
+    corpus = inputs.description_items(spark, data_dir, threshold).select("item_id", "description")
+    return materialize(corpus, f"{run_dir(spark, job)}/corpus")
+
+
+def _j1(spark: SparkSession, data_dir: str, job: str, threshold: float = _T) -> DataFrame:
+    """J1 items ``(item_id, categories)``, written once for this run."""
+    items = inputs.category_items(spark, data_dir, threshold).select("item_id", "categories")
+    return materialize(items, f"{run_dir(spark, job)}/items")
+
+
+def description_documents(spark: SparkSession, data_dir: str, job: str = "description_terms",
                           threshold: float = _T) -> DataFrame:
-    """``(item_id, terms)`` of the similarity corpus."""
-    corpus = inputs.description_items(spark, data_dir, threshold)
+    """``(item_id, terms)`` of the similarity corpus, terms in description order."""
+    corpus = _corpus(spark, data_dir, job, threshold)
     return documents.description_terms(corpus, inputs.stop_words(spark, data_dir))
 
 
-def category_documents(spark: SparkSession, data_dir: str, threshold: float = _T) -> DataFrame:
+def description_counts(spark: SparkSession, data_dir: str, job: str, threshold: float = _T):
+    """``(tf, m)``: term counts of the corpus descriptions and the number of documents."""
+    corpus = _corpus(spark, data_dir, job, threshold)
+    rows = documents.description_term_rows(corpus, tables.stop_words(spark, data_dir))
+    return terms.term_row_frequencies(rows, ["item_id"]), terms.document_count(corpus)
+
+
+def category_documents(spark: SparkSession, data_dir: str, job: str = "category_terms",
+                       threshold: float = _T) -> DataFrame:
     """``(item_id, terms)``: category names of J1 items."""
-    return documents.category_terms(inputs.category_items(spark, data_dir, threshold))
+    return documents.category_terms(_j1(spark, data_dir, job, threshold))
 
 
-def category_char_documents(spark: SparkSession, data_dir: str, threshold: float = _T) -> DataFrame:
+def category_char_documents(spark: SparkSession, data_dir: str, job: str = "category_chars",
+                            threshold: float = _T) -> DataFrame:
     """``(item_id, terms)``: code points of the bracketed categories text of J1 items."""
-    return documents.categories_char_terms(inputs.category_items(spark, data_dir, threshold))
+    return documents.categories_char_terms(_j1(spark, data_dir, job, threshold))
 
 
 def _weights(docs: DataFrame, keys: list[str], min_doc_freq: int | None = 2) -> DataFrame:
@@ -163,51 +184,55 @@ def category_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def categories_char_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of each code point of the bracketed categories text per J1 item."""
-    return terms.term_frequencies(category_char_documents(spark, data_dir), ["item_id"])
+    return terms.term_frequencies(category_char_documents(spark, data_dir, "categories_char_frequencies"),
+                                  ["item_id"])
 
 
 def description_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-term counts per corpus description."""
-    return terms.term_frequencies(description_documents(spark, data_dir), ["item_id"])
+    tf, _ = description_counts(spark, data_dir, "description_term_frequencies")
+    return tf
 
 
 def description_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverse document frequency of every description term."""
-    return _idf(description_documents(spark, data_dir), ["item_id"])
+    tf, m = description_counts(spark, data_dir, "description_idf")
+    return terms.document_frequencies(tf, m)
 
 
 def description_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description weights, terms in fewer than two documents zeroed."""
-    return _weights(description_documents(spark, data_dir), ["item_id"]).select(
-        "item_id", "term", "tf", "weight")
+    tf, m = description_counts(spark, data_dir, "description_tfidf")
+    return terms.tfidf(tf, m).select("item_id", "term", "tf", "weight")
 
 
 def category_term_idf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inverse document frequency of every category name over J1."""
-    return _idf(category_documents(spark, data_dir), ["item_id"])
+    return _idf(category_documents(spark, data_dir, "category_term_idf"), ["item_id"])
 
 
 def category_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category-name weights of J1 items: the vectors of category clustering."""
-    return _weights(category_documents(spark, data_dir), ["item_id"]).select(
+    return _weights(category_documents(spark, data_dir, "category_tfidf"), ["item_id"]).select(
         "item_id", "term", "tf", "weight")
 
 
 def category_char_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Code-point weights of the bracketed categories text of J1 items."""
-    return _weights(category_char_documents(spark, data_dir), ["item_id"]).select(
+    return _weights(category_char_documents(spark, data_dir, "category_char_tfidf"), ["item_id"]).select(
         "item_id", "term", "tf", "weight")
 
 
 def hashed_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Description term counts folded into 2^20 hashed buckets."""
-    tf = terms.term_frequencies(description_documents(spark, data_dir), ["item_id"])
+    tf, _ = description_counts(spark, data_dir, "hashed_term_frequencies")
     return terms.hashed_term_frequencies(tf, ["item_id"]).select("item_id", "bucket", "tf")
 
 
 def description_vector_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero entries of each description vector with 0-based vocabulary positions."""
-    w = _weights(description_documents(spark, data_dir), ["item_id"])
+    tf, m = description_counts(spark, data_dir, "description_vector_entries")
+    w = materialize(terms.tfidf(tf, m), f"{run_dir(spark, 'description_vector_entries')}/weights")
     vocab = terms.vocabulary_index(w)
     return terms.vector_entries(w, vocab, ["item_id"])
 
