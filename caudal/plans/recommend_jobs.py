@@ -36,11 +36,12 @@ class Corpus:
     """Materialised recommender inputs: items ``(item_id, segment, cluster)``,
     their term ``weights`` and the J1 ``heads`` (every HEAD item with categories)."""
 
-    def __init__(self, items: DataFrame, weights: DataFrame, heads: DataFrame, tf: DataFrame):
+    def __init__(self, items: DataFrame, weights: DataFrame, heads: DataFrame, tf: DataFrame, out: str):
         self.items = items
         self.weights = weights
         self.heads = heads
         self.tf = tf
+        self.out = out
 
 
 def build_corpus(spark: SparkSession, data_dir: str, threshold: float = _T, text: str = DESCRIPTION,
@@ -72,7 +73,7 @@ def build_corpus(spark: SparkSession, data_dir: str, threshold: float = _T, text
         raise ValueError(f"unknown text mode {text!r}")
     weights = materialize(terms.tfidf(tf, terms.document_count(corpus)), f"{out}/weights")
     items = corpus.select("item_id", "segment", "cluster")
-    return Corpus(items, weights, heads, weights.select("item_id", "term", "tf"))
+    return Corpus(items, weights, heads, weights.select("item_id", "term", "tf"), out)
 
 
 def _metric(text: str) -> str:
@@ -80,7 +81,12 @@ def _metric(text: str) -> str:
 
 
 def recommendations(corpus: Corpus, text: str = DESCRIPTION, alpha: float = 0.3) -> DataFrame:
-    return similarity.recommend(corpus.items, corpus.weights, alpha, _metric(text))
+    """Recommendations for every HEAD of the corpus; the non-zero scores are
+    written once and read by both the cut and the selection."""
+    scores = materialize(similarity.nonzero_scores(corpus.items, corpus.weights, _metric(text)),
+                         f"{corpus.out}/scores_{_metric(text)}")
+    thresholds = similarity.similarity_thresholds(corpus.items, scores, alpha)
+    return similarity.select_recommendations(scores, thresholds)
 
 
 # ---- registered jobs ------------------------------------------------------------------------
