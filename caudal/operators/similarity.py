@@ -170,3 +170,20 @@ def tail_exposure(recommendations: DataFrame, shares: DataFrame, corpus: DataFra
         F.col("n_tail_items").cast("bigint"), F.col("n_tail_corpus").cast("bigint"),
         F.try_divide(F.col("n_tail_items").cast("double"), F.col("n_tail_corpus").cast("double"))
         .alias("tail_coverage"))
+
+
+def cluster_exposure(corpus: DataFrame, recommendations: DataFrame) -> DataFrame:
+    """Per cluster: HEAD items, candidates, recommendations and the TAIL share of them.
+
+    One row per cluster that holds a HEAD corpus item.
+    """
+    heads = candidate_counts(corpus).groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n_heads"), F.sum("n_candidates").cast("bigint").alias("n_candidates"))
+    head_cluster = clustered_heads(corpus)
+    recs = recommendations.join(head_cluster, "head_id").groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("n_recs"), F.count_if(F.col("segment") == F.lit(TAIL)).alias("n_tail_recs"))
+    j = heads.join(recs, "cluster", "left")
+    n = F.coalesce(F.col("n_recs"), F.lit(0)).cast("bigint")
+    t = F.coalesce(F.col("n_tail_recs"), F.lit(0)).cast("bigint")
+    return j.select("cluster", F.col("n_heads").cast("bigint"), "n_candidates", n.alias("n_recs"),
+                    t.alias("n_tail_recs"), F.try_divide(t.cast("double"), n.cast("double")).alias("tail_share"))

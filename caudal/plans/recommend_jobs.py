@@ -178,6 +178,13 @@ def pairwise_head_correlation(spark: SparkSession, data_dir: str, threshold: flo
     return correlation.pairwise_correlation(heads, c.weights, v)
 
 
+def cluster_tail_exposure(spark: SparkSession, data_dir: str, alpha: float = 0.3,
+                          threshold: float = _T) -> DataFrame:
+    """Per first-category cluster: HEAD items, candidates, recommendations and TAIL share."""
+    c = build_corpus(spark, data_dir, threshold)
+    return similarity.cluster_exposure(c.items, recommendations(c, DESCRIPTION, alpha))
+
+
 # ---- reference SQL (DuckDB) -----------------------------------------------------------------
 
 HEAD_ITEM_COUNT_SQL = f"""
@@ -291,3 +298,17 @@ SELECT a.item_id AS item_a, b.item_id AS item_b,
        CASE WHEN var_pop(a.x) > 0 AND var_pop(b.x) > 0 THEN corr(a.x, b.x) END AS correlation
 FROM dense a JOIN dense b USING (term) GROUP BY ALL
 """
+
+CLUSTER_TAIL_EXPOSURE_SQL = f"""
+WITH c AS ({_CORPUS_SQL}), r AS ({RECOMMEND_LONG_TAIL_GIVEN_CLUSTERS_SQL}),
+sizes AS (SELECT cluster, count(*) AS n FROM c WHERE cluster IS NOT NULL GROUP BY cluster),
+h AS (SELECT c.item_id AS head_id, c.cluster, sizes.n - 1 AS n_candidates
+      FROM c JOIN sizes USING (cluster) WHERE c.segment = 'HEAD'),
+hc AS (SELECT cluster, count(*)::BIGINT AS n_heads, sum(n_candidates)::BIGINT AS n_candidates FROM h GROUP BY cluster),
+rc AS (SELECT h.cluster, count(*) AS n_recs, count(*) FILTER (WHERE r.segment = 'TAIL') AS n_tail_recs
+       FROM r JOIN h USING (head_id) GROUP BY h.cluster)
+SELECT hc.cluster, hc.n_heads, hc.n_candidates, coalesce(rc.n_recs, 0)::BIGINT AS n_recs,
+       coalesce(rc.n_tail_recs, 0)::BIGINT AS n_tail_recs,
+       CASE WHEN coalesce(rc.n_recs, 0) > 0 THEN rc.n_tail_recs::DOUBLE / rc.n_recs END AS tail_share
+FROM hc LEFT JOIN rc USING (cluster)
+"""
