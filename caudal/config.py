@@ -79,7 +79,8 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return a scan of it.
 
     Used to cut long lineages and to keep a result that is read several times
-    from being recomputed (or lost with an executor).
+    from being recomputed (or lost with an executor). The path must be new:
+    nothing that exists is replaced.
     """
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

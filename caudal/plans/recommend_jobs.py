@@ -13,6 +13,8 @@ example a k-means fit). Two text modes exist:
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,7 +86,7 @@ def recommendations(corpus: Corpus, text: str = DESCRIPTION, alpha: float = 0.3)
     """Recommendations for every HEAD of the corpus; the non-zero scores are
     written once and read by both the cut and the selection."""
     scores = materialize(similarity.nonzero_scores(corpus.items, corpus.weights, _metric(text)),
-                         f"{corpus.out}/scores_{_metric(text)}")
+                         f"{corpus.out}/scores_{_metric(text)}_{uuid.uuid4().hex}")
     thresholds = similarity.similarity_thresholds(corpus.items, scores, alpha)
     return similarity.select_recommendations(scores, thresholds)
 

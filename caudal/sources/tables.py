@@ -86,8 +86,11 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
-                mode: str = "overwrite", partition_by: list[str] | None = None) -> None:
-    """Write a result as a distributed table (one file per task)."""
+                mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+    """Write a result as a distributed table (one file per task).
+
+    By default the path must be new, so an existing table is never replaced.
+    """
     writer = df.write.mode(mode).format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)

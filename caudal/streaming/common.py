@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -31,15 +32,36 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(source_pattern(path))
 
 
+def _commit_marker(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir}/_commits/batch_{batch_id}"
+
+
+def _is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
+    try:
+        spark.read.parquet(_commit_marker(table_dir, batch_id)).schema
+        return True
+    except AnalysisException:
+        return False
+
+
 def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Idempotent per-batch write: a replay of ``batch_id`` replaces its own folder."""
-    df.write.mode("overwrite").parquet(f"{table_dir}/batch={batch_id}")
+    """Write one micro-batch exactly once: a replay of a committed batch writes nothing."""
+    spark = df.sparkSession
+    if _is_committed(spark, table_dir, batch_id):
+        return
+    attempt = uuid.uuid4().hex
+    df.write.mode("errorifexists").parquet(f"{table_dir}/batch={batch_id}/attempt={attempt}")
+    marker = spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
+    marker.coalesce(1).write.mode("errorifexists").parquet(_commit_marker(table_dir, batch_id))
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """All rows written by :func:`write_batch`, with the ``batch`` column."""
-    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+    """All rows of committed batch attempts written by :func:`write_batch`, with ``batch``."""
+    full = T.StructType([*schema.fields, T.StructField("batch", T.LongType()),
+                         T.StructField("attempt", T.StringType())])
     try:
-        return spark.read.schema(full).option("basePath", table_dir).parquet(f"{table_dir}/batch=*")
+        commits = spark.read.schema("batch long, attempt string").parquet(f"{table_dir}/_commits/*")
+        data = spark.read.schema(full).option("basePath", table_dir).parquet(f"{table_dir}/batch=*/attempt=*")
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return spark.createDataFrame([], full).drop("attempt")
+    return data.join(commits, ["batch", "attempt"], "left_semi").drop("attempt")

@@ -76,3 +76,16 @@ def test_daily_counts_drop_lines_more_than_a_week_late(spark, scratch):
     got = {(r.item_id, str(r.day)): r.n_ratings for r in daily_counts.read_daily_counts(spark, f"{scratch}/out").collect()}
     # the 2014-08-04 line arrives after 2014-08-11 was seen: 7 days later exactly is kept
     assert got == {("a", "2014-08-10"): 1, ("a", "2014-08-03"): 1, ("b", "2014-08-11"): 1, ("a", "2014-08-04"): 1}
+
+
+def test_replayed_batch_writes_nothing(spark, scratch):
+    from caudal.streaming.common import read_batches, write_batch
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField("x", T.LongType())])
+    first = spark.createDataFrame([(1,), (2,)], schema)
+    write_batch(first, f"{scratch}/t", 0)
+    write_batch(spark.createDataFrame([(9,)], schema), f"{scratch}/t", 0)
+    write_batch(spark.createDataFrame([(3,)], schema), f"{scratch}/t", 1)
+    got = sorted((r.batch, r.x) for r in read_batches(spark, f"{scratch}/t", schema).collect())
+    assert got == [(0, 1), (0, 2), (1, 3)]
