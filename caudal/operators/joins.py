@@ -34,8 +34,11 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list
 
 def small_side_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list[str],
                     how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``big`` with ``small``: broadcast when ``small`` is proven small, else salted."""
-    if fits_broadcast(small, limit):
+    """Join ``big`` with ``small``: broadcast when ``small`` is proven small, else salted.
+
+    A negative ``limit`` skips the check and always salts.
+    """
+    if limit >= 0 and fits_broadcast(small, limit):
         return big.join(F.broadcast(small), on, how)
     salts = max(2, int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return salted_join(big, small, on, spread_by, salts, how)

@@ -73,6 +73,12 @@ def sort_by_popularity(df: DataFrame) -> DataFrame:
     return df.orderBy(F.desc("n_ratings"), F.asc("item_id"))
 
 
+def top_rows(df: DataFrame, order_by: list[Column], n: int = 1) -> DataFrame:
+    """The first ``n`` rows under ``order_by``: a top-n taken per partition and merged
+    (``TakeOrderedAndProject``), never a full sort."""
+    return df.orderBy(*order_by).limit(n)
+
+
 def tail_rating_profile(profile: DataFrame) -> DataFrame:
     """``(avg_rating, n_ratings)`` of each TAIL item; equal pairs stay separate."""
     return profile.where(F.col("segment") == F.lit(TAIL)).select("avg_rating", "n_ratings")

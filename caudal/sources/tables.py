@@ -95,3 +95,14 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet",
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
+
+
+def products_sql(spark: SparkSession, products_df: DataFrame, query: str,
+                 view: str = "products") -> DataFrame:
+    """Register product metadata as a temporary view and run ``query`` over it.
+
+    Catalyst plans the SQL like any DataFrame code, so filters written as
+    ``IS NOT NULL`` reach the Parquet scan.
+    """
+    products_df.createOrReplaceTempView(view)
+    return spark.sql(query)
