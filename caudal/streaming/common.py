@@ -32,6 +32,9 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(source_pattern(path))
 
 
+COMMIT_SCHEMA = "batch long, attempt string, note long"
+
+
 def _commit_marker(table_dir: str, batch_id: int) -> str:
     return f"{table_dir}/_commits/batch_{batch_id}"
 
@@ -44,15 +47,28 @@ def _is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
         return False
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch exactly once: a replay of a committed batch writes nothing."""
+def write_batch(df: DataFrame, table_dir: str, batch_id: int, note: int | None = None) -> bool:
+    """Write one micro-batch exactly once: a replay of a committed batch writes nothing.
+
+    ``note`` is stored in the commit marker (see :func:`read_commits`). Returns
+    False when the batch was already committed.
+    """
     spark = df.sparkSession
     if _is_committed(spark, table_dir, batch_id):
-        return
+        return False
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{table_dir}/batch={batch_id}/attempt={attempt}")
-    marker = spark.createDataFrame([(batch_id, attempt)], "batch long, attempt string")
+    marker = spark.createDataFrame([(batch_id, attempt, note)], COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").parquet(_commit_marker(table_dir, batch_id))
+    return True
+
+
+def read_commits(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``(batch, attempt, note)`` of every committed batch."""
+    try:
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/_commits/*")
+    except AnalysisException:
+        return spark.createDataFrame([], COMMIT_SCHEMA)
 
 
 def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
@@ -60,7 +76,7 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType()),
                          T.StructField("attempt", T.StringType())])
     try:
-        commits = spark.read.schema("batch long, attempt string").parquet(f"{table_dir}/_commits/*")
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/_commits/*").select("batch", "attempt")
         data = spark.read.schema(full).option("basePath", table_dir).parquet(f"{table_dir}/batch=*/attempt=*")
     except AnalysisException:
         return spark.createDataFrame([], full).drop("attempt")

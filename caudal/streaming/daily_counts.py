@@ -4,10 +4,11 @@ Lateness is an event-time watermark on ``rated_at``: a line is late when it
 is more than ``delay_seconds`` older than the latest ``rated_at`` of the
 accepted lines of all earlier batches. Spark's built-in late-row filter uses
 the watermark of the batch before the previous one, so it would keep some
-late lines; the sink applies the watermark itself. Each batch records the
-maximum event time of its accepted lines under ``maxima/batch=<id>``; batch
-``n`` reads the maxima of batches ``< n`` only, so a replayed batch sees the
-same watermark and rewrites the same counts.
+late lines; the sink applies the watermark itself. Each batch's maximum
+event time is stored in its commit marker; batch ``n`` uses the maxima of
+committed batches ``< n`` only, so a replayed batch sees the same watermark.
+The maxima (one number per batch) are read from the markers once when the
+sink starts and kept up to date as batches commit.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caudal.sources import rating_lines
-from caudal.streaming.common import read_batches, read_parquet_stream, write_batch
+from caudal.streaming.common import read_batches, read_commits, read_parquet_stream, write_batch
 from caudal.streaming.ingest import LINES_SCHEMA
 
 WEEK_SECONDS = 7 * 24 * 3600
@@ -29,7 +30,6 @@ COUNTS_SCHEMA = T.StructType([
     T.StructField("n_ratings", T.LongType()),
     T.StructField("sum_rating", T.DoubleType()),
 ])
-MAXIMA_SCHEMA = T.StructType([T.StructField("max_seconds", T.LongType())])
 
 
 def _event_seconds(col: str = "rated_at"):
@@ -43,17 +43,22 @@ def start_daily_counts(spark: SparkSession, source: str, checkpoint: str, out_di
     lines = read_parquet_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     accepted = rating_lines.accepted_lines(rating_lines.parse_lines(lines)).select(
         "item_id", "rating", F.to_date("rated_at").alias("day"), _event_seconds().alias("es"))
+    counts_dir = f"{out_dir}/counts"
+    maxima: dict[int, int | None] = {}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        earlier = read_batches(spark, f"{out_dir}/maxima", MAXIMA_SCHEMA).where(F.col("batch") < batch_id)
-        watermark = earlier.agg(F.max("max_seconds") - F.lit(delay_seconds)).scalar()
+        if not maxima:
+            maxima.update({r.batch: r.note for r in read_commits(spark, counts_dir).collect()})
+        if batch_id in maxima:
+            return
+        earlier = [v for b, v in maxima.items() if b < batch_id and v is not None]
         batch.persist()
-        kept = batch.where(watermark.isNull() | (F.col("es") >= watermark))
+        kept = batch if not earlier else batch.where(F.col("es") >= F.lit(max(earlier) - delay_seconds))
         counts = kept.groupBy("item_id", "day").agg(
             F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
-        write_batch(counts, f"{out_dir}/counts", batch_id)
-        write_batch(batch.agg(F.max("es").cast("bigint").alias("max_seconds"))
-                    .where(F.col("max_seconds").isNotNull()), f"{out_dir}/maxima", batch_id)
+        latest = batch.agg(F.max("es")).first()[0]
+        write_batch(counts, counts_dir, batch_id, note=latest)
+        maxima[batch_id] = latest
         batch.unpersist()
 
     writer = accepted.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
