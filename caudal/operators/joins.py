@@ -12,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caudal.config import BROADCAST_ROW_LIMIT
+from caudal import config
 
 
-def fits_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when ``df`` has at most ``limit`` rows (counted, never assumed)."""
+def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
+    """True when ``df`` has at most ``limit`` rows (counted, never assumed).
+
+    ``limit`` defaults to ``caudal.config.BROADCAST_ROW_LIMIT``.
+    """
+    limit = config.BROADCAST_ROW_LIMIT if limit is None else limit
+    if limit < 0:
+        return False
     return df.limit(limit + 1).count() <= limit
 
 
@@ -33,12 +39,12 @@ def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list
 
 
 def small_side_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list[str],
-                    how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                    how: str = "inner", limit: int | None = None) -> DataFrame:
     """Join ``big`` with ``small``: broadcast when ``small`` is proven small, else salted.
 
     A negative ``limit`` skips the check and always salts.
     """
-    if limit >= 0 and fits_broadcast(small, limit):
+    if fits_broadcast(small, limit):
         return big.join(F.broadcast(small), on, how)
     salts = max(2, int(big.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     return salted_join(big, small, on, spread_by, salts, how)

@@ -35,13 +35,13 @@ def loaded_files(spark: SparkSession, log_dir: str) -> DataFrame:
     return log if log is not None else spark.createDataFrame([], "file_name string, run string")
 
 
-def committed(spark: SparkSession, table_dir: str, log_dir: str, columns: list[str]) -> DataFrame:
-    """Rows of ``table_dir`` written by committed runs."""
+def committed(spark: SparkSession, table_dir: str, log_dir: str) -> DataFrame:
+    """Accepted rows of ``table_dir`` written by committed runs."""
     data = _read_or_none(spark, table_dir)
     if data is None:
-        return spark.createDataFrame([], tables.RATINGS_SCHEMA).select(*[F.lit(None).alias(c) for c in columns]).limit(0)
+        return spark.createDataFrame([], rating_lines.ACCEPTED_SCHEMA)
     runs = loaded_files(spark, log_dir).select("run").distinct()
-    return data.join(runs, "run", "left_semi").select(*columns)
+    return data.join(runs, "run", "left_semi").select(*rating_lines.ACCEPTED_COLUMNS)
 
 
 def ingest_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, log_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def ingest_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, log_dir:
     tables.write_table(rating_lines.rejected_lines(parsed), f"{quarantine_dir}/run={run}")
     names = parsed.select("file_name").distinct().withColumn("run", F.lit(run))
     tables.write_table(names, log_dir, mode="append")
-    return committed(spark, table_dir, log_dir, rating_lines.ACCEPTED_COLUMNS)
+    return committed(spark, table_dir, log_dir)
 
 
 def _small(df: DataFrame) -> bool:

@@ -18,12 +18,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 HEADER = "user,item,rating,time"
 RATING_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
 TIME_PATTERN = r"^[0-9]{1,10}$"
 
-ACCEPTED_COLUMNS = ["file_name", "line_no", "user_id", "item_id", "rating", "rated_at"]
+ACCEPTED_SCHEMA = T.StructType([
+    T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("user_id", T.StringType()),
+    T.StructField("item_id", T.StringType()),
+    T.StructField("rating", T.DoubleType()),
+    T.StructField("rated_at", T.TimestampNTZType()),
+])
+ACCEPTED_COLUMNS = ACCEPTED_SCHEMA.fieldNames()
 REJECTED_COLUMNS = ["file_name", "line_no", "value", "reason"]
 
 

@@ -22,14 +22,7 @@ LINES_SCHEMA = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
-ACCEPTED_SCHEMA = T.StructType([
-    T.StructField("file_name", T.StringType()),
-    T.StructField("line_no", T.LongType()),
-    T.StructField("user_id", T.StringType()),
-    T.StructField("item_id", T.StringType()),
-    T.StructField("rating", T.DoubleType()),
-    T.StructField("rated_at", T.TimestampNTZType()),
-])
+ACCEPTED_SCHEMA = rating_lines.ACCEPTED_SCHEMA
 
 REJECTED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
