@@ -32,7 +32,7 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
     return reader.parquet(source_pattern(path))
 
 
-COMMIT_SCHEMA = "batch long, attempt string, note long"
+COMMIT_SCHEMA = "batch long, attempt string, key string, note long"
 
 
 def _commit_marker(table_dir: str, batch_id: int) -> str:
@@ -47,10 +47,12 @@ def _is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
         return False
 
 
-def write_batch(df: DataFrame, table_dir: str, batch_id: int, note: int | None = None) -> bool:
+def write_batch(df: DataFrame, table_dir: str, batch_id: int,
+                notes: list[tuple[str, int | None]] | None = None) -> bool:
     """Write one micro-batch exactly once: a replay of a committed batch writes nothing.
 
-    ``note`` is stored in the commit marker (see :func:`read_commits`). Returns
+    ``notes`` are ``(key, value)`` pairs stored in the commit marker, so they
+    become visible together with the data (see :func:`read_commits`). Returns
     False when the batch was already committed.
     """
     spark = df.sparkSession
@@ -58,13 +60,14 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int, note: int | None =
         return False
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{table_dir}/batch={batch_id}/attempt={attempt}")
-    marker = spark.createDataFrame([(batch_id, attempt, note)], COMMIT_SCHEMA)
+    rows = [(batch_id, attempt, key, note) for key, note in notes or [(None, None)]]
+    marker = spark.createDataFrame(rows, COMMIT_SCHEMA)
     marker.coalesce(1).write.mode("errorifexists").parquet(_commit_marker(table_dir, batch_id))
     return True
 
 
 def read_commits(spark: SparkSession, table_dir: str) -> DataFrame:
-    """``(batch, attempt, note)`` of every committed batch."""
+    """``(batch, attempt, key, note)``: one row per note of every committed batch."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/_commits/*")
     except AnalysisException:

@@ -1,18 +1,28 @@
 """Daily rating counts per item from delivered files, leaving out late lines.
 
-Lateness is an event-time watermark on ``rated_at``: a line is late when it
-is more than ``delay_seconds`` older than the latest ``rated_at`` of the
-accepted lines of all earlier batches. Spark's built-in late-row filter uses
-the watermark of the batch before the previous one, so it would keep some
-late lines; the sink applies the watermark itself. Each batch's maximum
-event time is stored in its commit marker; batch ``n`` uses the maxima of
-committed batches ``< n`` only, so a replayed batch sees the same watermark.
-The maxima (one number per batch) are read from the markers once when the
-sink starts and kept up to date as batches commit.
+Files arrive in ascending order of their base name (the part of the path after
+the last ``/``); files with equal base names arrive together. Lateness is an
+event-time watermark on ``rated_at``: a line is late when it is more than
+``delay_seconds`` older than the latest ``rated_at`` of the accepted lines of
+all files with a smaller base name.
+
+The watermark is kept per file rather than per micro-batch, so the result does
+not depend on how many files a trigger picks up: a backlog of thousands of
+files can be taken in a few large batches, and files inside one batch still
+see the maxima of the earlier files of that batch. Spark's built-in late-row
+filter works per batch (and with the watermark of the batch before the
+previous one), so the sink applies the watermark itself.
+
+Each batch stores the latest accepted ``rated_at`` of each of its files in its
+commit marker. These maxima (one number per delivered file) are read from the
+markers once when the sink starts and kept up to date as batches commit; a
+replayed batch sees only the maxima of smaller base names, as before.
 """
 
 from __future__ import annotations
 
+import bisect
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,29 +46,90 @@ def _event_seconds(col: str = "rated_at"):
     return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', {col})")
 
 
+def base_name(path):
+    """The part of a file path after its last ``/``."""
+    return F.regexp_extract(path, r"([^/]+)$", 1)
+
+
+class FileMaxima:
+    """Latest event time per file base name, answering "latest before this name"."""
+
+    def __init__(self) -> None:
+        self._names: list[str] = []
+        self._values: list[int] = []
+        self._running: list[int] = []
+
+    def add(self, name: str, value: int) -> None:
+        i = bisect.bisect_left(self._names, name)
+        if i < len(self._names) and self._names[i] == name:
+            self._values[i] = max(self._values[i], value)
+        else:
+            self._names.insert(i, name)
+            self._values.insert(i, value)
+            self._running.insert(i, value)
+        for j in range(i, len(self._names)):
+            prev = self._running[j - 1] if j else None
+            self._running[j] = self._values[j] if prev is None else max(prev, self._values[j])
+
+    def before(self, name: str) -> int | None:
+        """The largest value of names strictly smaller than ``name``, or None."""
+        i = bisect.bisect_left(self._names, name)
+        return self._running[i - 1] if i else None
+
+
+def file_floors(committed: FileMaxima, batch_maxima: dict[str, int], delay_seconds: int) -> list[tuple[str, int]]:
+    """``(base, earliest kept event second)`` for every file of a batch that has an earlier file.
+
+    Earlier files are committed ones and the files of the same batch with a
+    smaller base name.
+    """
+    floors = []
+    running = None
+    for name in sorted(batch_maxima):
+        candidates = [v for v in (committed.before(name), running) if v is not None]
+        if candidates:
+            floors.append((name, max(candidates) - delay_seconds))
+        running = batch_maxima[name] if running is None else max(running, batch_maxima[name])
+    return floors
+
+
 def start_daily_counts(spark: SparkSession, source: str, checkpoint: str, out_dir: str,
-                       delay_seconds: int = WEEK_SECONDS, max_files_per_trigger: int | None = 1,
+                       delay_seconds: int = WEEK_SECONDS, max_files_per_trigger: int | None = 256,
                        available_now: bool = False) -> StreamingQuery:
-    """Start the stream over delivered-line files at ``source`` (oldest first, one per batch)."""
+    """Start the stream over delivered-line files at ``source``."""
     lines = read_parquet_stream(spark, source, LINES_SCHEMA, max_files_per_trigger)
     accepted = rating_lines.accepted_lines(rating_lines.parse_lines(lines)).select(
-        "item_id", "rating", F.to_date("rated_at").alias("day"), _event_seconds().alias("es"))
+        base_name("file_name").alias("base"), "item_id", "rating",
+        F.to_date("rated_at").alias("day"), _event_seconds().alias("es"))
     counts_dir = f"{out_dir}/counts"
-    maxima: dict[int, int | None] = {}
+    state: dict = {}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if not maxima:
-            maxima.update({r.batch: r.note for r in read_commits(spark, counts_dir).collect()})
-        if batch_id in maxima:
+        if not state:
+            maxima = FileMaxima()
+            committed = set()
+            for r in read_commits(spark, counts_dir).collect():
+                committed.add(r.batch)
+                if r.key is not None and r.note is not None:
+                    maxima.add(r.key, r.note)
+            state.update(maxima=maxima, committed=committed)
+        if batch_id in state["committed"]:
             return
-        earlier = [v for b, v in maxima.items() if b < batch_id and v is not None]
         batch.persist()
-        kept = batch if not earlier else batch.where(F.col("es") >= F.lit(max(earlier) - delay_seconds))
+        latest = {r.base: r.es for r in batch.groupBy("base").agg(F.max("es").alias("es")).collect()}
+        floors = file_floors(state["maxima"], latest, delay_seconds)
+        kept = batch
+        if floors:
+            # one row per file of this batch, bounded by the files a trigger takes
+            floor_table = spark.createDataFrame(floors, "base string, floor long")
+            kept = (batch.join(floor_table, "base", "left")
+                    .where(F.col("floor").isNull() | (F.col("es") >= F.col("floor"))))
         counts = kept.groupBy("item_id", "day").agg(
             F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
-        latest = batch.agg(F.max("es")).first()[0]
-        write_batch(counts, counts_dir, batch_id, note=latest)
-        maxima[batch_id] = latest
+        write_batch(counts, counts_dir, batch_id, notes=sorted(latest.items()))
+        for name, value in latest.items():
+            state["maxima"].add(name, value)
+        state["committed"].add(batch_id)
         batch.unpersist()
 
     writer = accepted.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

@@ -78,6 +78,77 @@ def test_daily_counts_drop_lines_more_than_a_week_late(spark, scratch):
     assert got == {("a", "2014-08-10"): 1, ("a", "2014-08-03"): 1, ("b", "2014-08-11"): 1, ("a", "2014-08-04"): 1}
 
 
+def _daily_deliveries():
+    d = dt.datetime
+    # Made-up deliveries: the second file's first line is exactly 7 days before
+    # the first file's latest time (kept); its second is one second earlier (late).
+    return [
+        [_line("a", d(2014, 8, 10))],
+        [_line("a", d(2014, 8, 3)), f"u,a,4.0,{int(d(2014, 8, 3, tzinfo=dt.timezone.utc).timestamp()) - 1}",
+         _line("b", d(2014, 8, 11))],
+        [_line("a", d(2014, 8, 4))],
+    ]
+
+
+DAILY_WANT = {("a", "2014-08-10"): 1, ("a", "2014-08-03"): 1, ("b", "2014-08-11"): 1, ("a", "2014-08-04"): 1}
+
+
+def test_daily_counts_same_when_files_share_a_batch(spark, scratch):
+    # all three files land before the stream starts and are taken in one batch,
+    # written in reverse order so arrival is known only from the base names
+    landing = f"{scratch}/landing"
+    for i, lines in reversed(list(enumerate(_daily_deliveries(), start=1))):
+        rows = [(f"in/f{i}", n + 1, v) for n, v in enumerate(lines)]
+        spark.createDataFrame(rows, "file_name string, line_no bigint, value string").coalesce(1).write.parquet(
+            f"{landing}/{i}")
+    daily_counts.start_daily_counts(spark, f"{landing}/*/*.parquet", f"{scratch}/ck", f"{scratch}/out",
+                                    max_files_per_trigger=None, available_now=True).awaitTermination()
+    got = {(r.item_id, str(r.day)): r.n_ratings for r in daily_counts.read_daily_counts(spark, f"{scratch}/out").collect()}
+    assert got == DAILY_WANT
+
+
+def daily_counts_by_hand(lines):
+    """Brute force: each accepted line against the maxima of all files with a smaller base name."""
+    accepted = rating_lines.accepted_lines(rating_lines.parse_lines(lines)).collect()
+    latest = {}
+    for r in accepted:
+        base = r.file_name.rsplit("/", 1)[-1]
+        latest[base] = max(latest.get(base, r.rated_at), r.rated_at)
+    out = {}
+    for r in accepted:
+        base = r.file_name.rsplit("/", 1)[-1]
+        earlier = [v for b, v in latest.items() if b < base]
+        if earlier and r.rated_at < max(earlier) - dt.timedelta(days=7):
+            continue
+        key = (r.item_id, r.rated_at.date())
+        n, total = out.get(key, (0, 0.0))
+        out[key] = (n + 1, total + r.rating)
+    return sorted((k[0], k[1], n, total) for k, (n, total) in out.items())
+
+
+def test_daily_counts_restart_with_several_files_per_batch(spark, sf001, scratch):
+    lines = tables.read_table(spark, sf001, "rating_lines")
+    files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    landing = f"{scratch}/landing"
+    args = (f"{landing}/*/*.parquet", f"{scratch}/ck", f"{scratch}/out")
+    for i, part in enumerate([files[:7], files[7:]]):
+        lines.where(F.col("file_name").isin(part)).write.parquet(f"{landing}/{i}")
+        daily_counts.start_daily_counts(spark, *args, max_files_per_trigger=3, available_now=True).awaitTermination()
+    daily_counts.start_daily_counts(spark, *args, available_now=True).awaitTermination()
+    got = sorted(map(tuple, daily_counts.read_daily_counts(spark, f"{scratch}/out").collect()))
+    want = daily_counts_by_hand(lines)
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert all(abs(g[3] - w[3]) < 1e-9 for g, w in zip(got, want))
+
+
+def test_file_maxima_answers_latest_before_a_name():
+    m = daily_counts.FileMaxima()
+    for name, value in [("f3", 30), ("f1", 50), ("f2", 10), ("f3", 5)]:
+        m.add(name, value)
+    assert [m.before(n) for n in ["f0", "f1", "f2", "f3", "f4"]] == [None, None, 50, 50, 50]
+    assert daily_counts.file_floors(m, {"f2": 70, "f1b": 90}, 7) == [("f1b", 43), ("f2", 83)]
+
+
 def test_replayed_batch_writes_nothing(spark, scratch):
     from caudal.streaming.common import read_batches, write_batch
     from pyspark.sql import types as T
