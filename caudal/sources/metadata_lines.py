@@ -2,33 +2,27 @@
 
 A line parses when the whole line is one JSON object whose strings may use
 single or double quotes, with JSON escapes only. Python-style ``u'...'``
-prefixes, other escapes (``\\xa0``), cut-short and empty lines do not parse.
-Parsing uses Spark's JSON reader (``from_json`` in PERMISSIVE mode with a
-corrupt-record column), so a bad line never fails the job.
+prefixes, other escapes (``\\xa0``, ``\\'``), cut-short and empty lines do
+not parse, nor does a line holding anything after its object.
+
+Parsing uses Spark's JSON reader. Each line is wrapped in ``[...]`` and read
+as an array of objects whose fields are variants: a line is one object
+exactly when that array has one element, and a malformed line gives null
+instead of failing the job. The variant keeps each field's JSON type, so a
+field of another type (a numeric ``title``, a quoted ``price``) becomes null
+rather than being converted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from caudal.sources.tables import CATEGORIES_TYPE
 
-CORRUPT = "_corrupt_record"
+FIELDS = ["asin", "title", "price", "categories", "description"]
 
-METADATA_SCHEMA = T.StructType([
-    T.StructField("asin", T.StringType()),
-    T.StructField("title", T.StringType()),
-    T.StructField("price", T.DoubleType()),
-    T.StructField("categories", CATEGORIES_TYPE),
-    T.StructField("description", T.StringType()),
-    T.StructField(CORRUPT, T.StringType()),
-])
+OBJECTS_SCHEMA = "array<struct<" + ", ".join(f"{name}: variant" for name in FIELDS) + ">>"
 
 JSON_OPTIONS = {
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": CORRUPT,
     "allowSingleQuotes": "true",
     "allowBackslashEscapingAnyCharacter": "false",
     "allowUnquotedFieldNames": "false",
@@ -36,17 +30,38 @@ JSON_OPTIONS = {
     "allowNonNumericNumbers": "false",
 }
 
+# a quote escaped by an odd run of backslashes: not a JSON escape, although the
+# reader accepts it once single quotes are allowed
+ESCAPED_QUOTE = r"(^|[^\\])(\\\\)*\\'"
+
+# variant types of a list of lists of strings (VOID: empty lists and nulls)
+CATEGORIES_TYPES = r"^ARRAY<(VOID|ARRAY<(STRING|VOID)>)>$"
+
+
+def _string(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
+
+
+def _number(v: Column) -> Column:
+    t = F.schema_of_variant(v)
+    return F.when(t.isin("BIGINT", "DOUBLE") | t.startswith("DECIMAL"), F.variant_get(v, "$", "double"))
+
+
+def _categories(v: Column) -> Column:
+    return F.when(F.schema_of_variant(v).rlike(CATEGORIES_TYPES), F.variant_get(v, "$", "array<array<string>>"))
+
 
 def parse_metadata(lines: DataFrame) -> DataFrame:
     """Add ``parsed`` (true when the line is one loose-JSON object) and the fields."""
-    j = F.from_json(F.col("value"), METADATA_SCHEMA, JSON_OPTIONS)
-    whole_object = F.trim(F.col("value")).startswith("{") & F.trim(F.col("value")).endswith("}")
-    return lines.withColumn("_j", j).select(
-        "file_name", "line_no", "value",
-        (F.col("_j").isNotNull() & F.col(f"_j.{CORRUPT}").isNull() & whole_object).alias("parsed"),
-        F.col("_j.asin").alias("item_id"), F.col("_j.title").alias("title"),
-        F.col("_j.price").alias("price"), F.col("_j.categories").alias("categories"),
-        F.col("_j.description").alias("description"))
+    objects = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), OBJECTS_SCHEMA, JSON_OPTIONS)
+    one_object = F.coalesce(F.size("_objects") == 1, F.lit(False)) & ~F.col("value").rlike(ESCAPED_QUOTE)
+    field = lambda name: F.when(F.col("parsed"), F.get("_objects", 0)[name])
+    return (lines.withColumn("_objects", objects)
+            .withColumn("parsed", one_object)
+            .select("file_name", "line_no", "value", "parsed",
+                    _string(field("asin")).alias("item_id"), _string(field("title")).alias("title"),
+                    _number(field("price")).alias("price"), _categories(field("categories")).alias("categories"),
+                    _string(field("description")).alias("description")))
 
 
 def parsed_records(parsed: DataFrame) -> DataFrame:

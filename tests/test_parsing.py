@@ -61,3 +61,32 @@ def test_metadata_parsing(spark):
     assert records[1].description == "Note: x"
     assert records[2].title == "Collector's"
     assert unparsed == {3, 4, 5, 6}
+
+
+# Made-up metadata lines with fields of other types and lines that are not one object.
+ODD_META = [
+    ("m", 1, '{"asin": "B1", "title": 12, "price": "9.5", "description": ["x"], "categories": "c"}'),
+    ("m", 2, '{"asin": 7, "title": "t"}'),
+    ("m", 3, "{'asin': 'B3', 'price': 12}, {'asin': 'B3b'}"),
+    ("m", 4, "{'asin': 'B4'} trailing"),
+    ("m", 5, "[1, 2]"),
+    ("m", 6, "{'asin': 'B6', 'title': 'it\\'s'}"),
+    ("m", 7, "{'asin': 'B7', 'title': 'back\\\\', 'price': 3, 'categories': [['a', 1]]}"),
+    ("m", 8, "  {'asin': 'B8', 'categories': [[], ['a']], 'title': null, 'price': 1.25}  "),
+    ("m", 9, '{"asin": "B9", "title": "caf\\u00e9", "other": {"k": [1, {"z": true}]}}'),
+    ("m", 10, "{}"),
+]
+
+
+def test_metadata_fields_of_other_types_are_null(spark):
+    parsed = metadata_lines.parse_metadata(spark.createDataFrame(ODD_META, LINES_SCHEMA))
+    records = {r.line_no: r for r in metadata_lines.parsed_records(parsed).collect()}
+    unparsed = {r.line_no for r in metadata_lines.unparsed_lines(parsed).collect()}
+    assert unparsed == {3, 4, 5, 6}
+    # line 2 parses but its asin is a number, line 10 has none: neither is a record
+    assert set(records) == {1, 7, 8, 9}
+    r = records[1]
+    assert (r.item_id, r.title, r.price, r.description, r.categories) == ("B1", None, None, None, None)
+    assert records[7].title == "back\\" and records[7].price == 3.0 and records[7].categories is None
+    assert records[8].categories == [[], ["a"]] and records[8].title is None and records[8].price == 1.25
+    assert records[9].title == "caf\u00e9"
