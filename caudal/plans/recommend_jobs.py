@@ -219,11 +219,11 @@ _CHAR_DOCS_SQL = (f"SELECT item_id, {CHARS_SQL.format(col=_RESPACED_SQL)} AS ter
                   f"FROM ({_CORPUS_SQL}) c, {STOP_WORDS_LIST_SQL} sw")
 
 
-def _scores_sql(docs: str, metric: str) -> str:
+def _scores_sql(docs: str, metric: str, corpus: str = _CORPUS_SQL) -> str:
     score = ("dot / (sqrt(nh.sq) * sqrt(ni.sq))" if metric == similarity.COSINE
              else "dot / (nh.sq * ni.sq)")
     return f"""
-WITH c AS ({_CORPUS_SQL}),
+WITH c AS ({corpus}),
 w AS (SELECT * FROM ({tfidf_sql(docs, 'item_id')}) WHERE weight <> 0),
 n AS (SELECT item_id, sum(weight * weight) AS sq FROM w GROUP BY item_id),
 pairs AS (SELECT h.item_id AS head_id, i.item_id, i.segment
@@ -247,9 +247,9 @@ FROM ({_scores_sql(docs, metric)}) GROUP BY head_id
 """
 
 
-def _recommend_sql(docs: str, metric: str) -> str:
+def _recommend_sql(docs: str, metric: str, corpus: str = _CORPUS_SQL) -> str:
     return f"""
-WITH s AS ({_scores_sql(docs, metric)}),
+WITH s AS ({_scores_sql(docs, metric, corpus)}),
 t AS (SELECT head_id, avg(similarity) + 0.3 * stddev_pop(similarity) AS threshold FROM s GROUP BY head_id)
 SELECT s.head_id, s.item_id, s.segment, s.similarity, t.threshold
 FROM s JOIN t USING (head_id) WHERE s.similarity > t.threshold * (1 + 1e-9)
@@ -264,6 +264,21 @@ SIMILARITY_THRESHOLDS_SQL = _thresholds_sql(_DESCRIPTION_DOCS_SQL, similarity.CO
 RECOMMEND_LONG_TAIL_GIVEN_CLUSTERS_SQL = _recommend_sql(_DESCRIPTION_DOCS_SQL, similarity.COSINE)
 RECOMMEND_LONG_TAIL_AS_WRITTEN_SQL = _recommend_sql(_CHAR_DOCS_SQL, similarity.DOT_OVER_SQ_NORMS)
 
+# The same corpus with each item's cluster taken from a fitted assignment, the
+# view ``cluster_assignment(item_id, cluster_id)``; rows carry the HEAD's cluster.
+_ASSIGNED_CORPUS_SQL = (f"SELECT d.item_id, d.segment, d.categories, d.description, a.cluster_id AS cluster "
+                        f"FROM ({description_items_sql(_T)}) d LEFT JOIN cluster_assignment a USING (item_id)")
+
+
+def _recommend_in_assigned_clusters_sql(docs: str, metric: str) -> str:
+    return (f"SELECT r.*, a.cluster_id FROM ({_recommend_sql(docs, metric, _ASSIGNED_CORPUS_SQL)}) r "
+            f"JOIN cluster_assignment a ON a.item_id = r.head_id")
+
+
+RECOMMEND_IN_ASSIGNED_CLUSTERS_SQL = _recommend_in_assigned_clusters_sql(_DESCRIPTION_DOCS_SQL, similarity.COSINE)
+RECOMMEND_IN_ASSIGNED_CLUSTERS_AS_WRITTEN_SQL = _recommend_in_assigned_clusters_sql(
+    _CHAR_DOCS_SQL, similarity.DOT_OVER_SQ_NORMS)
+
 TAIL_SHARE_REPORT_SQL = f"""
 WITH r AS ({RECOMMEND_LONG_TAIL_GIVEN_CLUSTERS_SQL}),
 h AS (SELECT DISTINCT item_id AS head_id FROM ({category_items_sql(_T)}) WHERE segment = 'HEAD'),
