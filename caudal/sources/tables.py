@@ -58,15 +58,23 @@ def stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "stop_words")
 
 
+# Spark reads a quoted "" as null while the null text is ""; a null text that
+# cannot occur keeps "" an empty string, and unquoted empty fields stay null.
+CSV_NO_NULL_TEXT = "\u0000"
+
+
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read headerless rating CSV files ``user,item,rating,unix_seconds``.
 
     The schema is declared, so no inference pass runs; malformed rows fail the
     read (FAILFAST) unless the caller filters them first with
-    :mod:`caudal.sources.rating_lines`.
+    :mod:`caudal.sources.rating_lines`. A quoted empty field (``""``) is an
+    empty string; an unquoted empty field is missing (null). Spaces around
+    values are kept: ids are compared exactly.
     """
     raw = (spark.read.schema(RATINGS_CSV_SCHEMA).option("header", "false")
-           .option("mode", "FAILFAST").csv(path))
+           .option("mode", "FAILFAST").option("nullValue", CSV_NO_NULL_TEXT)
+           .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
     return raw.select(
         "user_id", "item_id", "rating",
         F.expr("timestampadd(SECOND, unix_seconds, TIMESTAMP_NTZ'1970-01-01 00:00:00')")

@@ -22,6 +22,16 @@ def test_ratings_csv_round_trip(spark, scratch):
                                         ("u2", "B0X", 3.0, dt.datetime(1970, 1, 1))]
 
 
+def test_ratings_csv_keeps_empty_strings(spark, scratch):
+    # Made-up export lines: quoted empty ids, a quoted comma, missing rating and time.
+    path = f"{scratch}/ratings.csv"
+    with open(path, "w") as f:
+        f.write('"",i1,5.0,10\nu2,i2,,\n"u,3",i3,4.0,20\nu4,"",1.0,30\n')
+    got = [tuple(r) for r in tables.read_ratings_csv(spark, path).orderBy("item_id").collect()]
+    assert [g[:3] for g in got] == [("u4", "", 1.0), ("", "i1", 5.0), ("u2", "i2", None), ("u,3", "i3", 4.0)]
+    assert got[2][3] is None
+
+
 def test_products_json_and_sql(spark, scratch):
     # Made-up metadata records.
     recs = [{"asin": "A", "categories": [["Games", "PC"]], "description": "d"},
