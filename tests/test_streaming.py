@@ -160,3 +160,23 @@ def test_replayed_batch_writes_nothing(spark, scratch):
     write_batch(spark.createDataFrame([(3,)], schema), f"{scratch}/t", 1)
     got = sorted((r.batch, r.x) for r in read_batches(spark, f"{scratch}/t", schema).collect())
     assert got == [(0, 1), (0, 2), (1, 3)]
+
+
+def test_file_maxima_matches_brute_force_in_any_order():
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    names = st.sampled_from([f"ratings-{i:02d}.csv" for i in range(12)])
+
+    @settings(max_examples=200, deadline=None)
+    @given(st.lists(st.tuples(names, st.integers(0, 10**9)), max_size=30), names)
+    def check(adds, probe):
+        m = daily_counts.FileMaxima()
+        seen = {}
+        for name, value in adds:
+            m.add(name, value)
+            seen[name] = max(seen.get(name, value), value)
+        earlier = [v for n, v in seen.items() if n < probe]
+        assert m.before(probe) == (max(earlier) if earlier else None)
+
+    check()
