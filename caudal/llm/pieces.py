@@ -13,6 +13,7 @@ leave the two as they are. One path obeys it throughout, the merged encoding.
 
 from __future__ import annotations
 
+import math
 import os
 import re
 from collections.abc import Iterator
@@ -52,14 +53,18 @@ class Transducer:
 
     def merged(self, text: str) -> list[str]:
         """``text`` after merging neighbours into pieces, lightest first, the leftmost of equals."""
+        weigh = lambda a, b: self.weights.get(a + b, math.inf)
         parts = list(text)
-        while True:
-            best = min(((self.weights[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.ids),
-                       default=None)
-            if best is None:
-                return parts
-            i = best[1]
+        weights = list(map(weigh, parts, parts[1:]))
+        while weights and (lightest := min(weights)) < math.inf:
+            i = weights.index(lightest)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
+            del weights[i]
+            if i:
+                weights[i - 1] = weigh(parts[i - 1], parts[i])
+            if i < len(weights):
+                weights[i] = weigh(parts[i], parts[i + 1])
+        return parts
 
     def stands(self, left: str, piece: str) -> bool:
         """Whether ``piece`` may follow ``left`` ("" at the start)."""
