@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.config import materialize, run_dir
@@ -28,6 +28,7 @@ from caudal.sources.tables import read_table
 SHINGLE = 5
 PERCENT = 80  # likeness from which two texts are linked
 BAND = 4  # ratio of the largest to the smallest set of a size band
+CELL_BITS = 40  # of a cell's hash that are counted, enough to tell a trillion cells apart
 FILTER_BITS = 27  # of the table that marks shared cells: 16 MB, whatever the corpus
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,11 +98,11 @@ def shared_cells(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             cells = [c for text in batch["text"] for c in sketches(shingles(text))]
             if cells:
-                cell, n = np.unique(np.concatenate(cells), return_counts=True)
+                cell, n = np.unique(np.concatenate(cells) >> np.uint64(64 - CELL_BITS), return_counts=True)
                 yield pd.DataFrame({"cell": cell.view(np.int64), "n": n})
 
     shared = docs.select("text").mapInPandas(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).where("n > 1")
-    slots = shared.groupBy(F.shiftrightunsigned("cell", 64 - FILTER_BITS + 6).cast("int").alias("slot")).agg(
+    slots = shared.groupBy(F.shiftright("cell", CELL_BITS - FILTER_BITS + 6).cast("int").alias("slot")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(cell & 63 as int))")).alias("bits"))
     table = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
     rows = slots.toArrow()  # as many rows as the table has slots, at most
@@ -110,7 +111,9 @@ def shared_cells(docs: DataFrame) -> np.ndarray:
 
 
 def marked(cells: np.ndarray, table: np.ndarray) -> np.ndarray:
-    return (table[(cells >> np.uint64(64 - FILTER_BITS + 6)).astype(np.int64)] >> (cells & np.uint64(63)) & np.uint64(1)) == 1
+    counted = cells >> np.uint64(64 - CELL_BITS)
+    slots = (counted >> np.uint64(CELL_BITS - FILTER_BITS + 6)).astype(np.int64)
+    return (table[slots] >> (counted & np.uint64(63)) & np.uint64(1)) == 1
 
 
 def candidates(docs: DataFrame, table: np.ndarray) -> DataFrame:
@@ -145,8 +148,12 @@ def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     of = lambda side: sets.select(F.col("node").alias(side), F.col("members").alias(f"in_{side}"))
     both = F.size(F.array_intersect("in_a", "in_b"))
     either = F.size("in_a") + F.size("in_b") - both
-    near = F.least(F.size("in_a"), F.size("in_b")) * 100 >= PERCENT * F.greatest(F.size("in_a"), F.size("in_b"))
-    return pairs.join(of("a"), "a").join(of("b"), "b").where(near).where(100 * both >= PERCENT * either).select("a", "b")
+    return pairs.join(of("a"), "a").join(of("b"), "b").where(100 * both >= PERCENT * either).select("a", "b")
+
+
+def sizes_alike(a: str, b: str) -> Column:
+    """Whether sets of these sizes can be alike at all."""
+    return F.least(a, b) * 100 >= PERCENT * F.greatest(a, b)
 
 
 def components(nodes: DataFrame, links: DataFrame, job: str) -> DataFrame:
@@ -177,30 +184,34 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     found = materialize(candidates(docs, shared_cells(docs)), run_dir(spark, "near-copy-candidates"))
     maybe = found.where("node is not null")
     # Texts with equal sets are one node, named by its smallest id.
-    nodes = maybe.groupBy("node").agg(F.min("doc_id").alias("group"), F.first("members").alias("members"), F.first("bands").alias("bands"))
-    nodes = materialize(nodes, run_dir(spark, "near-copy-nodes"))
-    looked_up = nodes.select("node", F.posexplode("bands").alias("band", "at")).select(
-        "node", "band", "at.wanted", F.explode("at.cells").alias("cell"))
-    counts = looked_up.groupBy("cell").agg(F.count(F.lit(1)).alias("texts"))
-    rarest = F.row_number().over(Window.partitionBy("node", "band").orderBy("texts", "cell"))
-    cells = (looked_up.join(counts, "cell").withColumn("nth", rarest).where("nth <= wanted and texts > 1").select("node", "cell"))
+    nodes = materialize(maybe.groupBy("node").agg(F.min("doc_id").alias("group")), run_dir(spark, "near-copy-nodes"))
+    looked_up = (maybe.select("node", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("band", "at"))
+                 .select("node", "n", "band", "at.wanted", F.explode("at.cells").alias("cell")).distinct())
+    looked_up = materialize(looked_up, run_dir(spark, "near-copy-lookups"))
+    counts = looked_up.groupBy("cell").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    rarest = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.coalesce("texts", F.lit(1)), "cell"))
+    cells = (looked_up.join(counts, "cell", "left").withColumn("nth", rarest)
+             .where("nth <= wanted and texts > 1").select("node", "n", "cell"))
     cells = materialize(cells, run_dir(spark, "near-copy-cells"))
-
-    first = cells.groupBy("cell").agg(F.min("node").alias("a"))
-    stars = cells.join(first, "cell").where("node > a").select("a", F.col("node").alias("b")).distinct()
+    sets = (maybe.select("node", "doc_id", "members").join(cells.select("node").distinct(), "node")
+            .join(nodes, "node").where(F.col("doc_id").eqNullSafe(F.col("group"))).select("node", "members"))
+    sets = materialize(sets, run_dir(spark, "near-copy-sets"))
+
+    first = cells.groupBy("cell").agg(F.min(F.struct("node", "n")).alias("first")).select(
+        "cell", F.col("first.node").alias("a"), F.col("first.n").alias("n_a"))
+    stars = (cells.join(first, "cell").where("node > a").where(sizes_alike("n", "n_a"))
+             .select("a", F.col("node").alias("b")).distinct())
     stars = materialize(stars, run_dir(spark, "near-copy-stars"))
-    start = nodes.select("node", F.col("group"))
-    links = materialize(compare(stars, nodes), run_dir(spark, "near-copy-links"))
-    groups = components(start, links, "near-copy-first")
+    groups = components(nodes, compare(stars, sets), "near-copy-first")
 
     placed = materialize(cells.join(groups, "node"), run_dir(spark, "near-copy-placed"))
     mixed_cells = placed.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("cell")
     still = placed.join(mixed_cells, "cell")
-    other = still.select("cell", F.col("node").alias("b"), F.col("group").alias("group_b"))
-    rest = (still.withColumnRenamed("node", "a").join(other, "cell").where("a < b and group <> group_b").select("a", "b").distinct()
+    other = still.select("cell", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"))
+    rest = (still.withColumnRenamed("node", "a").join(other, "cell").where("a < b and group <> group_b").where(sizes_alike("n", "n_b"))
+            .select("a", "b").distinct()
             .join(stars, ["a", "b"], "left_anti"))
-    more = materialize(compare(rest, nodes), run_dir(spark, "near-copy-links"))
-    groups = components(groups, more, "near-copy-rest")
+    groups = components(groups, compare(rest, sets), "near-copy-rest")
     return (found.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
             .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id")))
 
