@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 HEADER = "user,item,rating,time"
-RATING_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
-TIME_PATTERN = r"^[0-9]{1,10}$"
+RATING_PATTERN = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
+TIME_PATTERN = r"^[0-9]{1,10}\z"
 
 ACCEPTED_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -38,7 +38,7 @@ REJECTED_COLUMNS = ["file_name", "line_no", "value", "reason"]
 
 def _clean(field: Column) -> Column:
     """Trim spaces, then remove one pair of enclosing double quotes."""
-    return F.regexp_replace(F.trim(field), r'^"(.*)"$', "$1")
+    return F.regexp_replace(F.trim(field), r'^"(.*)"\z', "$1")
 
 
 def epoch_seconds_to_timestamp(seconds: Column) -> Column:

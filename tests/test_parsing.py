@@ -25,6 +25,7 @@ LINES = [
     ("f", 13, "u4,i4,3,1406160000000"),
     ("f", 14, "u5,i5,.5,1"),
     ("f", 15, "u5,i5,1.,0"),
+    ("f", 16, "u6,i6,5,1406160000\r\r"),
 ]
 
 
@@ -37,7 +38,7 @@ def test_rating_line_rules(spark):
     assert accepted[2].rated_at == dt.datetime(2014, 7, 24)
     assert accepted[15].rated_at == dt.datetime(1970, 1, 1)
     assert rejected == {7: "field_count", 8: "field_count", 9: "missing_id", 10: "bad_rating",
-                        11: "bad_rating", 12: "bad_time", 13: "bad_time", 14: "bad_rating"}
+                        11: "bad_rating", 12: "bad_time", 13: "bad_time", 14: "bad_rating", 16: "bad_time"}
 
 
 # Made-up raw metadata lines.
