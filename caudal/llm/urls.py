@@ -91,7 +91,8 @@ def purities(placed: DataFrame) -> DataFrame:
     sums = [F.sum("good").alias("good"), F.sum("labelled").alias("labelled")]
     rename = lambda df, name: df.withColumnRenamed("good", f"{name}_good").withColumnRenamed("labelled", f"{name}_labelled")
     everywhere = rename(by_host.groupBy("template").agg(*sums), "wide")
-    overall = rename(by_host.groupBy().agg(*sums), "all")
+    good, known = (n or 0 for n in placed.agg(allowed, labelled).first())
+    overall = (good + 1) / (known + 2)
     branches = rename(by_host.groupBy("host", "branch").agg(*sums), "branch")
     smooth = lambda good, n, prior: (F.col(good) + PSEUDO * prior) / (F.col(n) + PSEUDO)
 
@@ -103,9 +104,8 @@ def purities(placed: DataFrame) -> DataFrame:
     merged = rename(rated.where("labelled > 0").groupBy("host", "branch", "side").agg(*sums), "merged")
     count = lambda name: F.coalesce(F.when(F.col("labelled") > 0, F.col(name)), F.lit(0))
     return (rated.join(merged, ["host", "branch", "side"], "left").join(everywhere, "template")
-            .crossJoin(F.broadcast(overall))  # one row
             .withColumn("merged_good", count("merged_good")).withColumn("merged_labelled", count("merged_labelled"))
-            .withColumn("prior", smooth("wide_good", "wide_labelled", (F.col("all_good") + 1) / (F.col("all_labelled") + 2)))
+            .withColumn("prior", smooth("wide_good", "wide_labelled", F.lit(overall)))
             .select("host", "template", smooth("merged_good", "merged_labelled", F.col("prior")).alias("purity")))
 
 

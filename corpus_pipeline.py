@@ -40,7 +40,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document's piece ids."""
-    return pieces.encode_with_default_vocabulary(docs)
+    return pieces.encode_texts(docs, pieces.compile_vocabulary(pieces.MODEL_FILE))
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
