@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caudal.config import materialize, run_dir
 from caudal.functions.ratings import is_valid_rating, validation_reason
 
 HEAD = "HEAD"
@@ -63,8 +64,12 @@ def label_segments(counts: DataFrame, threshold: float,
 
 
 def item_profile(ratings: DataFrame, threshold: float) -> DataFrame:
-    """``(item_id, n_ratings, avg_rating, segment)`` of every item with valid ratings."""
-    stats = item_stats(valid_ratings(ratings))
+    """``(item_id, n_ratings, avg_rating, segment)`` of every item with valid ratings.
+
+    The per-item table is written first: the HEAD cut needs its maximum, and
+    ratings are then scanned once.
+    """
+    stats = materialize(item_stats(valid_ratings(ratings)), run_dir(ratings.sparkSession, "item_stats"))
     return label_segments(stats, threshold).select("item_id", "n_ratings", "avg_rating", "segment")
 
 

@@ -2,24 +2,19 @@
 
 * Distinct reviewers per item use Spark's HyperLogLog++ (``approx_count_distinct``).
 * Quantiles of item counts use ``percentile_approx`` (Greenwald-Khanna).
-* HEAD items are found in one pass with Misra-Gries summaries: each partition
-  keeps at most ``capacity`` counters and under-counts any item by at most
-  ``rows / (capacity + 1)``; summaries add up across partitions, so the merged
-  error is at most ``total rows / (capacity + 1)``. Only the summaries are
-  shuffled.
+* HEAD items are found in one pass with Spark's frequent-items sketch
+  (``approx_top_k``), of a fixed size whatever the number of items.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DISTINCT_RSD = 0.02
 QUANTILE_ACCURACY = 10_000
-HEAVY_HITTER_CAPACITY = 1_999
+HEAVY_HITTERS = 2_000  # items reported; at most 1,000 can hold more than a thousandth of all rows each
+HEAVY_HITTER_CAPACITY = 8_192  # items tracked; counts are off by a few parts in ten thousand of all rows at most
 
 
 def approx_distinct_raters(valid: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -39,38 +34,11 @@ def approx_count_quantiles(counts: DataFrame, quantiles: list[float],
         F.col("q").cast("double"), F.col("n_ratings").cast("bigint"))
 
 
-def _reduce(counts: pd.Series, capacity: int) -> pd.Series:
-    """Misra-Gries reduction: keep the top ``capacity`` counters minus the next largest."""
-    if len(counts) <= capacity:
-        return counts
-    top = counts.nlargest(capacity + 1)
-    cut = top.iloc[-1]
-    kept = top.iloc[:capacity] - cut
-    return kept[kept > 0]
-
-
-def _summaries(capacity: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.Series(dtype="int64")
-        total = 0
-        for pdf in batches:
-            total += len(pdf)
-            acc = acc.add(pdf["item_id"].value_counts(), fill_value=0).astype("int64")
-            if len(acc) > 4 * capacity:
-                acc = _reduce(acc, capacity)
-        acc = _reduce(acc, capacity)
-        out = pd.DataFrame({"item_id": acc.index.astype(object), "n": acc.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"item_id": [None], "n": [total]})], ignore_index=True)
-    return run
-
-
 def heavy_hitters(items: DataFrame, threshold: float, capacity: int = HEAVY_HITTER_CAPACITY) -> DataFrame:
     """``(item_id, n_ratings_est)`` of items whose estimated count exceeds
-    ``threshold`` times the largest estimate; estimates are low by at most
-    ``rows / (capacity + 1)``. ``items`` holds one ``item_id`` per event."""
-    summary = items.select("item_id").mapInPandas(_summaries(capacity), "item_id string, n long")
-    merged = summary.where(F.col("item_id").isNotNull()).groupBy("item_id").agg(
-        F.sum("n").alias("n_ratings_est")).checkpoint()
-    top = merged.agg(F.max("n_ratings_est")).scalar()
-    return merged.where(F.col("n_ratings_est") > F.lit(threshold) * top).select(
-        "item_id", F.col("n_ratings_est").cast("bigint"))
+    ``threshold`` times the largest estimate. ``items`` holds one ``item_id`` per event."""
+    top = items.agg(F.expr(f"approx_top_k(item_id, {HEAVY_HITTERS}, {capacity})").alias("top"))
+    largest = F.array_max(F.transform("top", lambda e: e["count"]))
+    return (top.select(F.explode(F.filter("top", lambda e: e["count"] > F.lit(threshold) * largest)).alias("e"))
+            .select("e.item", F.col("e.count").cast("bigint").alias("n_ratings_est"))
+            .withColumnRenamed("item", "item_id"))

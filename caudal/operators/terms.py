@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caudal.config import materialize, run_dir
+
 HASH_BUCKETS = 1 << 20
 
 
@@ -48,16 +50,24 @@ def document_frequencies(tf: DataFrame, m: Column, min_doc_freq: int = 2) -> Dat
         F.when(F.col("doc_freq") >= min_doc_freq, idf).otherwise(F.lit(0.0)).alias("idf_min_df"))
 
 
+def stored_frequencies(tf: DataFrame) -> DataFrame:
+    """``(term, _d)``: documents per term, written once.
+
+    Read back, the table leaves both sides of the join on ``term`` as plain
+    exchanges, so Spark can split the partition of a term that most documents
+    hold; an aggregate between exchange and join would forbid that.
+    """
+    freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_d"))
+    return materialize(freq, run_dir(tf.sparkSession, "document_frequencies"))
+
+
 def tfidf(tf: DataFrame, m: Column, min_doc_freq: int | None = 2,
           weight: str = "weight") -> DataFrame:
     """Add ``weight = tf * idf`` to each ``tf`` row (0 below ``min_doc_freq``).
 
-    ``min_doc_freq=None`` gives the plain weight. Document frequencies are a
-    partially aggregated ``groupBy(term)`` joined back on ``term``: a term held
-    by most documents is combined map-side, and AQE splits its skewed join
-    partition, where a window over ``term`` would put all its rows in one task.
+    ``min_doc_freq=None`` gives the plain weight.
     """
-    freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_d"))
+    freq = stored_frequencies(tf)
     w = F.col("tf") * idf_column(m, F.col("_d"))
     if min_doc_freq is not None:
         w = F.when(F.col("_d") >= min_doc_freq, w).otherwise(F.lit(0.0))
@@ -66,7 +76,7 @@ def tfidf(tf: DataFrame, m: Column, min_doc_freq: int | None = 2,
 
 def tfidf_both(tf: DataFrame, m: Column, min_doc_freq: int = 2) -> DataFrame:
     """Add ``weight`` (plain) and ``weight_min_df`` from one document-frequency join."""
-    freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_d"))
+    freq = stored_frequencies(tf)
     plain = F.col("tf") * idf_column(m, F.col("_d"))
     return (tf.join(freq, "term").withColumn("weight", plain)
             .withColumn("weight_min_df",

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caudal.config import checkpoint_dir
 from caudal.operators import popularity, sketches
 from caudal.plans import inputs
 
@@ -24,6 +23,5 @@ def approx_popularity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_head_items(spark: SparkSession, data_dir: str,
                       threshold: float = inputs.REPORT_THRESHOLD) -> DataFrame:
-    """HEAD items found in one pass with mergeable heavy-hitter summaries."""
-    checkpoint_dir(spark)
+    """HEAD items found in one pass with a frequent-items sketch."""
     return sketches.heavy_hitters(inputs.valid_ratings(spark, data_dir), threshold)

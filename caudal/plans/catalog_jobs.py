@@ -102,3 +102,19 @@ def load_product_catalog(spark: SparkSession, data_dir: str, out_dir: str | None
         "n_repeated_rows", F.col("n_rows") - F.col("n_products"))
     tables.write_table(repeats, f"{out}/repeats")
     return stored
+
+
+PRODUCTS_SQL_TEXT = "SELECT asin, categories FROM metadata_table"
+
+
+def products_sql(spark: SparkSession, data_dir: str, query: str = PRODUCTS_SQL_TEXT) -> DataFrame:
+    """Run a user's SQL over product metadata, offered as ``metadata_table`` with ``item_id`` named ``asin``.
+
+    Rows with a null in any column of the result are left out.
+    """
+    metadata = inputs.products(spark, data_dir).withColumnRenamed("item_id", "asin")
+    found = tables.products_sql(spark, metadata, query, view="metadata_table")
+    return found.where(" AND ".join(f"`{c}` IS NOT NULL" for c in found.columns))
+
+
+PRODUCTS_SQL_SQL = "SELECT item_id AS asin, categories FROM products WHERE categories IS NOT NULL"

@@ -61,7 +61,7 @@ def ingest_lines(lines: DataFrame, table_dir: str, quarantine_dir: str, log_dir:
     tables.write_table(rating_lines.accepted_lines(parsed), f"{table_dir}/run={run}")
     tables.write_table(rating_lines.rejected_lines(parsed), f"{quarantine_dir}/run={run}")
     names = parsed.select("file_name").distinct().withColumn("run", F.lit(run))
-    tables.write_table(names, log_dir, mode="append")
+    tables.write_table(names.coalesce(1), log_dir, mode="append")  # one file appears whole or not at all
     return committed(spark, table_dir, log_dir)
 
 
@@ -86,8 +86,8 @@ def rejected_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- profile refresh ------------------------------------------------------------------------
 
-def _bucket(col: str = "item_id"):
-    return F.pmod(F.xxhash64(col), F.lit(PROFILE_BUCKETS)).cast("int")
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("item_id"), F.lit(buckets)).cast("int")
 
 
 def _state_sums(rows: DataFrame) -> DataFrame:
@@ -97,14 +97,15 @@ def _state_sums(rows: DataFrame) -> DataFrame:
 
 
 def current_state(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    """The stored per-item sums: for each bucket, its latest committed version."""
+    """The stored per-item sums with their ``bucket``: for each bucket, its latest committed version."""
     manifest = _read_or_none(spark, f"{state_dir}/manifest")
     if manifest is None:
         return None
-    latest = manifest.groupBy("bucket").agg(F.max("seq").alias("seq"))
-    data = spark.read.parquet(f"{state_dir}/profiles")
-    return data.join(F.broadcast(latest), ["bucket", "seq"], "left_semi").select(
-        "item_id", "n_ratings", "sum_rating", "last_rated_at")
+    latest = manifest.where("bucket is not null").groupBy("bucket").agg(F.max_by("run", "seq").alias("run"))
+    data = _read_or_none(spark, f"{state_dir}/profiles")
+    # At most one row per bucket.
+    return data.join(F.broadcast(latest), ["bucket", "run"], "left_semi").select(
+        "item_id", "n_ratings", "sum_rating", "last_rated_at", "bucket")
 
 
 def profiles_with_segments(state: DataFrame, threshold: float = REFRESH_THRESHOLD) -> DataFrame:
@@ -116,50 +117,51 @@ def profiles_with_segments(state: DataFrame, threshold: float = REFRESH_THRESHOL
         "item_id", "n_ratings", "avg_rating", "segment", "last_rated_at")
 
 
-def apply_rating_files(new_rows: DataFrame, state_dir: str, base: DataFrame | None = None) -> DataFrame:
+def apply_rating_files(new_rows: DataFrame, state_dir: str, base: DataFrame | None = None,
+                       buckets: int = PROFILE_BUCKETS) -> DataFrame:
     """Upsert the items touched by files of ``new_rows`` not yet applied.
 
     ``new_rows`` is ``(file_name, item_id, rating, rated_at)``; ``base`` (valid
-    ratings) seeds the state on the first run. Only buckets holding changed
-    items get a new version; the manifest append is the commit.
+    ratings) seeds the state on the first run, which also fixes the number of
+    ``buckets``. Only buckets holding changed items get a new version. Every run
+    writes under an id of its own, and its manifest, a single file that names the
+    run, its buckets and its files, is the commit: what a stopped run has written
+    is never read.
     """
     spark = new_rows.sparkSession
     manifest = _read_or_none(spark, f"{state_dir}/manifest")
-    if manifest is None:
-        applied = spark.createDataFrame([], "file_name string")
-        seq = 0
-    else:
-        applied = manifest.select(F.explode("files").alias("file_name")).distinct()
-        seq = manifest.agg(F.max("seq")).first()[0] + 1
-    pending = new_rows.join(applied, "file_name", "left_anti")
-    pieces = [pending.select("item_id", "rating", "rated_at")]
-    if manifest is None and base is not None:
-        pieces.append(base.select("item_id", "rating", "rated_at"))
-    delta = pieces[0] if len(pieces) == 1 else pieces[0].unionByName(pieces[1])
-    delta = _state_sums(delta).withColumn("bucket", _bucket())
+    run, seq, pending = uuid.uuid4().hex, 0, new_rows
+    delta = new_rows.select("item_id", "rating", "rated_at")
+    if manifest is not None:
+        seq, buckets = manifest.agg(F.max("seq") + 1, F.max("buckets")).first()
+        applied = manifest.where("file_name is not null").select("file_name").distinct()
+        pending = new_rows.join(applied, "file_name", "left_anti")
+        delta = pending.select("item_id", "rating", "rated_at")
+    elif base is not None:
+        delta = delta.unionByName(base.select("item_id", "rating", "rated_at"))
+    merged = _state_sums(delta).withColumn("bucket", _bucket(buckets))
     old = current_state(spark, state_dir)
-    if old is None:
-        merged = delta
-    else:
-        old = old.withColumn("bucket", _bucket())
-        touched = delta.select("bucket").distinct()
+    if old is not None:
+        touched = merged.select("bucket").distinct()  # at most one row per bucket
         old = old.join(F.broadcast(touched), "bucket", "left_semi")
-        merged = old.alias("o").join(delta.alias("d"), ["item_id", "bucket"], "full").select(
+        merged = old.alias("o").join(merged.alias("d"), ["item_id", "bucket"], "full").select(
             "item_id", "bucket",
             (F.coalesce("o.n_ratings", F.lit(0)) + F.coalesce("d.n_ratings", F.lit(0))).alias("n_ratings"),
             (F.coalesce("o.sum_rating", F.lit(0.0)) + F.coalesce("d.sum_rating", F.lit(0.0))).alias("sum_rating"),
             F.greatest("o.last_rated_at", "d.last_rated_at").alias("last_rated_at"))
-    out = merged.withColumn("seq", F.lit(seq))
-    out.repartition("bucket").write.mode("append").partitionBy("seq", "bucket").parquet(f"{state_dir}/profiles")
-    written = spark.read.parquet(f"{state_dir}/profiles").where(F.col("seq") == seq).select("bucket").distinct()
-    files = pending.agg(F.coalesce(F.collect_set("file_name"), F.array().cast("array<string>")).alias("files"))
-    commit = written.select("bucket", F.lit(seq).alias("seq")).withColumn("files", files.scalar())
-    if manifest is None:
-        commit = commit.unionByName(spark.range(PROFILE_BUCKETS).select(
-            F.col("id").cast("int").alias("bucket"), F.lit(seq).alias("seq"), files.scalar().alias("files"))
-            .join(written, "bucket", "left_anti"))
-    tables.write_table(commit, f"{state_dir}/manifest", mode="append")
-    return profiles_with_segments(current_state(spark, state_dir))
+    (merged.withColumn("run", F.lit(run)).repartition("bucket")
+     .write.mode("append").partitionBy("run", "bucket").parquet(f"{state_dir}/profiles"))
+    stored = _read_or_none(spark, f"{state_dir}/profiles")
+    written = (spark.createDataFrame([], "bucket int") if stored is None
+               else stored.where(F.col("run") == run).select("bucket").distinct())
+    entry = lambda rows, bucket, name: rows.select(
+        F.lit(run).alias("run"), F.lit(seq).alias("seq"), F.lit(buckets).alias("buckets"),
+        bucket.cast("int").alias("bucket"), name.cast("string").alias("file_name"))
+    commit = entry(written, F.col("bucket"), F.lit(None)).unionByName(
+        entry(pending.select("file_name").distinct(), F.lit(None), F.col("file_name")))
+    tables.write_table(commit.coalesce(1), f"{state_dir}/manifest", mode="append")
+    state = current_state(spark, state_dir) if stored is not None else merged
+    return profiles_with_segments(state)
 
 
 def refresh_item_profiles(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:

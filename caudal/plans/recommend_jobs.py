@@ -47,14 +47,16 @@ class Corpus:
 
 
 def build_corpus(spark: SparkSession, data_dir: str, threshold: float = _T, text: str = DESCRIPTION,
-                 clusters: DataFrame | None = None, out_dir: str | None = None) -> Corpus:
+                 clusters: DataFrame | None = None, out_dir: str | None = None,
+                 prof: DataFrame | None = None) -> Corpus:
     """Profile, corpus and weights, written once under ``out_dir`` and read back.
 
     ``clusters`` is ``(item_id, cluster)``; without it the cluster is the first
-    category name.
+    category name. ``prof`` is the item profile at ``threshold`` if the caller has it.
     """
     out = out_dir or run_dir(spark, "recommender_inputs")
-    prof = materialize(popularity.item_profile(tables.ratings(spark, data_dir), threshold), f"{out}/profile")
+    if prof is None:
+        prof = popularity.item_profile(tables.ratings(spark, data_dir), threshold)
     prods = inputs.products(spark, data_dir)
     j1 = item_categories(prof, prods)
     heads = materialize(j1.where(F.col("segment") == F.lit(HEAD)).select(F.col("item_id").alias("head_id")),

@@ -5,10 +5,10 @@ single or double quotes, with JSON escapes only. Python-style ``u'...'``
 prefixes, other escapes (``\\xa0``, ``\\'``), cut-short and empty lines do
 not parse, nor does a line holding anything after its object.
 
-Parsing uses Spark's JSON reader. Each line is wrapped in ``[...]`` and read
-as an array of objects whose fields are variants: a line is one object
-exactly when that array has one element, and a malformed line gives null
-instead of failing the job. The variant keeps each field's JSON type, so a
+Parsing uses Spark's JSON reader. Each line is followed by an end marker, wrapped
+in ``[...]`` and read as an array of objects whose fields are variants: a line is
+one object exactly when that array is the object and the marker, and a malformed
+line gives null instead of failing the job. The variant keeps each field's JSON type, so a
 field of another type (a numeric ``title``, a quoted ``price``) becomes null
 rather than being converted.
 """
@@ -20,7 +20,12 @@ from pyspark.sql import functions as F
 
 FIELDS = ["asin", "title", "price", "categories", "description"]
 
-OBJECTS_SCHEMA = "array<struct<" + ", ".join(f"{name}: variant" for name in FIELDS) + ">>"
+# An object put after each line. The reader stops at the first closing bracket, so
+# only a line that is one whole object leaves this one in second place.
+END_FIELD = "end_of_line"
+END = f', {{"{END_FIELD}": 1}}'
+
+OBJECTS_SCHEMA = "array<struct<" + ", ".join(f"{name}: variant" for name in [*FIELDS, END_FIELD]) + ">>"
 
 JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -53,8 +58,10 @@ def _categories(v: Column) -> Column:
 
 def parse_metadata(lines: DataFrame) -> DataFrame:
     """Add ``parsed`` (true when the line is one loose-JSON object) and the fields."""
-    objects = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), OBJECTS_SCHEMA, JSON_OPTIONS)
-    one_object = F.coalesce(F.size("_objects") == 1, F.lit(False)) & ~F.col("value").rlike(ESCAPED_QUOTE)
+    objects = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit(END + "]")), OBJECTS_SCHEMA, JSON_OPTIONS)
+    ends = F.get("_objects", F.lit(1))[END_FIELD].isNotNull()
+    one_object = (F.coalesce((F.size("_objects") == 2) & ends, F.lit(False))
+                  & ~F.col("value").rlike(ESCAPED_QUOTE) & ~F.col("value").contains(END_FIELD))
     field = lambda name: F.when(F.col("parsed"), F.get("_objects", 0)[name])
     return (lines.withColumn("_objects", objects)
             .withColumn("parsed", one_object)

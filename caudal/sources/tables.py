@@ -31,6 +31,10 @@ PRODUCTS_JSON_SCHEMA = T.StructType([
     T.StructField("brand", T.StringType()),
     T.StructField("categories", CATEGORIES_TYPE),
     T.StructField("description", T.StringType()),
+    T.StructField("sales_rank", T.StructType([T.StructField("category", T.StringType()), T.StructField("rank", T.LongType())])),
+    T.StructField("related", T.StructType([T.StructField(name, T.ArrayType(T.StringType()))
+                                           for name in ("also_bought", "also_viewed", "bought_together")])),
+    T.StructField("im_url", T.StringType()),
 ])
 
 

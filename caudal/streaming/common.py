@@ -35,14 +35,13 @@ def read_parquet_stream(spark: SparkSession, path: str, schema: T.StructType,
 COMMIT_SCHEMA = "batch long, attempt string, key string, note long"
 
 
-def _commit_marker(table_dir: str, batch_id: int) -> str:
+def _commit_markers(table_dir: str, batch_id: int) -> str:
     return f"{table_dir}/_commits/batch_{batch_id}"
 
 
 def _is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
     try:
-        spark.read.parquet(_commit_marker(table_dir, batch_id)).schema
-        return True
+        return not spark.read.schema(COMMIT_SCHEMA).parquet(f"{_commit_markers(table_dir, batch_id)}/*").isEmpty()
     except AnalysisException:
         return False
 
@@ -52,7 +51,9 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int,
     """Write one micro-batch exactly once: a replay of a committed batch writes nothing.
 
     ``notes`` are ``(key, value)`` pairs stored in the commit marker, so they
-    become visible together with the data (see :func:`read_commits`). Returns
+    become visible together with the data (see :func:`read_commits`). Each
+    attempt has a marker of its own, one file that appears whole or not at all,
+    so what a stopped attempt leaves behind never blocks the next. Returns
     False when the batch was already committed.
     """
     spark = df.sparkSession
@@ -62,14 +63,14 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int,
     df.write.mode("errorifexists").parquet(f"{table_dir}/batch={batch_id}/attempt={attempt}")
     rows = [(batch_id, attempt, key, note) for key, note in notes or [(None, None)]]
     marker = spark.createDataFrame(rows, COMMIT_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").parquet(_commit_marker(table_dir, batch_id))
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{_commit_markers(table_dir, batch_id)}/attempt_{attempt}")
     return True
 
 
 def read_commits(spark: SparkSession, table_dir: str) -> DataFrame:
     """``(batch, attempt, key, note)``: one row per note of every committed batch."""
     try:
-        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/_commits/*")
+        return spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/_commits/*/*")
     except AnalysisException:
         return spark.createDataFrame([], COMMIT_SCHEMA)
 
@@ -79,7 +80,7 @@ def read_batches(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
     full = T.StructType([*schema.fields, T.StructField("batch", T.LongType()),
                          T.StructField("attempt", T.StringType())])
     try:
-        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/_commits/*").select("batch", "attempt")
+        commits = spark.read.schema(COMMIT_SCHEMA).parquet(f"{table_dir}/_commits/*/*").select("batch", "attempt")
         data = spark.read.schema(full).option("basePath", table_dir).parquet(f"{table_dir}/batch=*/attempt=*")
     except AnalysisException:
         return spark.createDataFrame([], full).drop("attempt")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from caudal.plans import ingest_jobs
@@ -52,3 +53,17 @@ def test_refresh_equals_recompute_whatever_the_grouping(spark, sf001, scratch):
         assert abs(x.avg_rating - y.avg_rating) < 1e-9
     union = base.select("item_id").unionByName(new.select("item_id"))
     assert one.agg(F.sum("n_ratings")).first()[0] == union.count()
+
+
+def test_refresh_stopped_before_its_commit_leaves_no_trace(spark, sf001, scratch, monkeypatch):
+    base = tables.ratings(spark, sf001).where("rating BETWEEN 1 AND 5")
+    new = rating_lines.accepted_lines(rating_lines.parse_lines(_lines(spark, sf001)))
+    with monkeypatch.context() as stopped:
+        def stop(*args, **kwargs):
+            raise RuntimeError("stopped")
+        stopped.setattr(ingest_jobs.tables, "write_table", stop)
+        with pytest.raises(RuntimeError):
+            ingest_jobs.apply_rating_files(new, scratch, base)
+    again = ingest_jobs.apply_rating_files(new, scratch, base)
+    assert again.agg(F.sum("n_ratings")).first()[0] == base.count() + new.count()
+    assert again.count() == again.select("item_id").distinct().count()

@@ -91,3 +91,12 @@ def test_metadata_fields_of_other_types_are_null(spark):
     assert records[7].title == "back\\" and records[7].price == 3.0 and records[7].categories is None
     assert records[8].categories == [[], ["a"]] and records[8].title is None and records[8].price == 1.25
     assert records[9].title == "caf\u00e9"
+
+
+def test_metadata_line_with_trailing_text_does_not_parse(spark):
+    from caudal.sources.metadata_lines import parse_metadata
+
+    # Made up for this test: only the first line is one whole object.
+    lines = ["{'asin': 'A'}", "{'asin': 'A'}] junk", "{'asin': 'A'}, {'asin': 'B'}", "{'asin': 'A'}, {'end_of_line': 1}] junk", ""]
+    frame = spark.createDataFrame([("f", i, v) for i, v in enumerate(lines)], "file_name string, line_no long, value string")
+    assert [r.parsed for r in parse_metadata(frame).orderBy("line_no").collect()] == [True, False, False, False, False]

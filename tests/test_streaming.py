@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import functions as F
 
@@ -180,3 +181,13 @@ def test_file_maxima_matches_brute_force_in_any_order():
         assert m.before(probe) == (max(earlier) if earlier else None)
 
     check()
+
+
+def test_half_written_commit_marker_does_not_block_a_replay(spark, scratch):
+    from caudal.streaming.common import read_batches, write_batch
+
+    os.makedirs(f"{scratch}/_commits/batch_0/attempt_stopped/_temporary")
+    rows = spark.range(3)
+    assert write_batch(rows, scratch, 0)
+    assert not write_batch(rows, scratch, 0)
+    assert read_batches(spark, scratch, rows.schema).count() == 3
