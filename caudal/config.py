@@ -11,10 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 # Sides above it are joined by a (salted) shuffle instead.
 BROADCAST_ROW_LIMIT = 200_000
 
-# Largest number of elements an array built by a scalar subquery may hold
-# (stop-word lists, item lists of bounded pair jobs, centre lists).
-INLINE_ARRAY_LIMIT = 100_000
-
 # Conf key naming the folder where jobs write their tables. When unset, jobs
 # write under the session's checkpoint folder.
 OUTPUT_DIR_CONF = "spark.caudal.outputDir"

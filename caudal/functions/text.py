@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.config import INLINE_ARRAY_LIMIT
-
 # Whitespace that separates words: space, tab, line feed and carriage return.
 # No-break spaces and other Unicode blanks do not split.
 WORD_SEPARATORS = r"[ \t\n\r]+"
@@ -33,11 +31,11 @@ def stop_word_array(stop_words: DataFrame, column: str = "word") -> Column:
     """The stop-word list as one array value, computed once per query.
 
     The list is evaluated as a scalar subquery, so every task sees it as a
-    constant. Its size is checked at run time against INLINE_ARRAY_LIMIT.
+    constant. Any length works, but each word of a text is looked up along the
+    list; with lists beyond some thousand words, count terms with a join instead
+    (see ``caudal.operators.documents``).
     """
-    words = stop_words.agg(F.collect_set(column).alias("w")).scalar()
-    return F.when(F.size(words) <= F.lit(INLINE_ARRAY_LIMIT), words).otherwise(
-        F.raise_error(F.lit("stop-word list is too long to inline")))
+    return stop_words.agg(F.collect_set(column).alias("w")).scalar()
 
 
 STOP_COLUMN = "_stop_words"

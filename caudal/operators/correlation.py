@@ -3,8 +3,7 @@
 For vectors ``a`` and ``b`` over ``V`` positions the correlation needs only
 ``Σa``, ``Σa²``, ``Σb``, ``Σb²`` and ``Σab``; the last comes from joining the
 non-zero entries on ``term``, so positions where both are 0 cost nothing.
-The item list is bounded (checked at run time) because the output holds every
-ordered pair.
+The output holds every ordered pair, so keep the item list short.
 """
 
 from __future__ import annotations
@@ -12,11 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caudal.config import INLINE_ARRAY_LIMIT
 
-
-def pairwise_correlation(items: DataFrame, weights: DataFrame, vocabulary_size: Column,
-                         max_items: int = INLINE_ARRAY_LIMIT) -> DataFrame:
+def pairwise_correlation(items: DataFrame, weights: DataFrame, vocabulary_size: Column) -> DataFrame:
     """``(item_a, item_b, correlation)`` for every ordered pair of ``items`` (``item_id``).
 
     ``weights`` holds ``(item_id, term, weight)``; absent terms are 0. The
@@ -35,14 +31,12 @@ def pairwise_correlation(items: DataFrame, weights: DataFrame, vocabulary_size:
         "item_id", F.coalesce("s1", F.lit(0.0)).alias("s1"), F.coalesce("s2", F.lit(0.0)).alias("s2"),
         constant.alias("constant"))
     ids = items.agg(F.collect_list("item_id").alias("ids")).scalar()
-    bounded = F.when(F.size(ids) <= F.lit(max_items), ids).otherwise(
-        F.raise_error(F.lit("too many items for an all-pairs correlation")))
     a = stats.select(F.col("item_id").alias("item_a"), F.col("s1").alias("s1a"),
-                     F.col("s2").alias("s2a"), F.col("constant").alias("ca")).withColumn("_ids", bounded)
+                     F.col("s2").alias("s2a"), F.col("constant").alias("ca")).withColumn("_ids", ids)
     pairs = a.select("*", F.explode("_ids").alias("item_b")).drop("_ids")
     b = stats.select(F.col("item_id").alias("item_b"), F.col("s1").alias("s1b"),
                      F.col("s2").alias("s2b"), F.col("constant").alias("cb"))
-    pairs = pairs.join(F.broadcast(b), "item_b")
+    pairs = pairs.join(b, "item_b")
     dots = (nz.select(F.col("item_id").alias("item_a"), "term", F.col("weight").alias("wa"))
             .join(nz.select(F.col("item_id").alias("item_b"), "term", F.col("weight").alias("wb")), "term")
             .groupBy("item_a", "item_b").agg(F.sum(F.col("wa") * F.col("wb")).alias("dot")))

@@ -1,18 +1,23 @@
 """Join strategies for a small side against a large, possibly skewed side.
 
 The small side is broadcast only after its row count has been measured
-against ``BROADCAST_ROW_LIMIT``. Above the limit both sides are salted: the
-small side is replicated over ``salts`` buckets and each large-side row picks
-one bucket from a hash of its own key, so a key holding a third of the large
-side still spreads over ``salts`` tasks.
+against ``BROADCAST_ROW_LIMIT``. Above the limit both sides are shuffled, and
+keys measured to be hot are salted: the small side's rows of such a key are
+replicated over ``salts`` buckets and each large-side row picks one of them, so
+a key holding a third of the large side still spreads over ``salts`` tasks. Rows
+of all other keys are sent once.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caudal import config
+from caudal.config import materialize, run_dir
 
 
 def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
@@ -28,14 +33,25 @@ def fits_broadcast(df: DataFrame, limit: int | None = None) -> bool:
 
 def salted_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list[str],
                 salts: int, how: str = "inner") -> DataFrame:
-    """Equi-join on ``on`` with the large side spread by a hash of ``spread_by``."""
-    b = big.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
-    s = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    """Equi-join on ``on`` with the large side's hot keys spread by a hash of ``spread_by``.
+
+    Every large-side row meets all small-side rows of its key in its own salt
+    bucket, so inner, left outer, semi and anti joins keep their meaning.
+    """
+    hot = F.broadcast(hot_keys(big, on, salts).withColumn("_hot", F.lit(True)))  # fewer than ``salts`` rows
+    bucket = F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")
+    unmatched = reduce(or_, (F.col(c).isNull() for c in on))  # null keys match nothing, so any bucket will do
+    b = big.join(hot, on, "left").withColumn("_salt", F.when(F.col("_hot") | unmatched, bucket).otherwise(0)).drop("_hot")
+    buckets = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    s = small.join(hot, on, "left").withColumn("_salt", F.explode(buckets)).drop("_hot")
     return b.join(s, [*on, "_salt"], how).drop("_salt")
 
 
-# Every large-side row meets a full copy of the small side in its own salt
-# bucket, so inner, left outer, semi and anti joins keep their meaning.
+def hot_keys(df: DataFrame, on: list[str], tasks: int) -> DataFrame:
+    """The keys that hold more than one in ``tasks`` of all rows; there are fewer than ``tasks``."""
+    counts = materialize(df.groupBy(*on).agg(F.count(F.lit(1)).alias("_rows")), run_dir(df.sparkSession, "key-counts"))
+    total = counts.agg(F.sum("_rows")).first()[0] or 0
+    return counts.where(F.col("_rows") * tasks > total).select(*on)
 
 
 def small_side_join(big: DataFrame, small: DataFrame, on: list[str], spread_by: list[str],

@@ -39,7 +39,7 @@ def _commit_markers(table_dir: str, batch_id: int) -> str:
     return f"{table_dir}/_commits/batch_{batch_id}"
 
 
-def _is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
+def is_committed(spark: SparkSession, table_dir: str, batch_id: int) -> bool:
     try:
         return not spark.read.schema(COMMIT_SCHEMA).parquet(f"{_commit_markers(table_dir, batch_id)}/*").isEmpty()
     except AnalysisException:
@@ -57,7 +57,7 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int,
     False when the batch was already committed.
     """
     spark = df.sparkSession
-    if _is_committed(spark, table_dir, batch_id):
+    if is_committed(spark, table_dir, batch_id):
         return False
     attempt = uuid.uuid4().hex
     df.write.mode("errorifexists").parquet(f"{table_dir}/batch={batch_id}/attempt={attempt}")

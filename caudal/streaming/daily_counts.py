@@ -14,22 +14,19 @@ filter works per batch (and with the watermark of the batch before the
 previous one), so the sink applies the watermark itself.
 
 Each batch stores the latest accepted ``rated_at`` of each of its files in its
-commit marker. These maxima (one number per delivered file) are read from the
-markers once when the sink starts and kept up to date as batches commit; a
-replayed batch sees only the maxima of smaller base names, as before.
+commit marker. The markers are a table that every batch reduces to the few
+maxima it needs, so the driver never holds more than the files of one trigger.
 """
 
 from __future__ import annotations
 
-import bisect
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from caudal.sources import rating_lines
-from caudal.streaming.common import read_batches, read_commits, read_parquet_stream, write_batch
+from caudal.streaming.common import is_committed, read_batches, read_commits, read_parquet_stream, write_batch
 from caudal.streaming.ingest import LINES_SCHEMA
 
 WEEK_SECONDS = 7 * 24 * 3600
@@ -51,45 +48,26 @@ def base_name(path):
     return F.regexp_extract(path, r"([^/]+)$", 1)
 
 
-class FileMaxima:
-    """Latest event time per file base name, answering "latest before this name"."""
-
-    def __init__(self) -> None:
-        self._names: list[str] = []
-        self._values: list[int] = []
-        self._running: list[int] = []
-
-    def add(self, name: str, value: int) -> None:
-        i = bisect.bisect_left(self._names, name)
-        if i < len(self._names) and self._names[i] == name:
-            self._values[i] = max(self._values[i], value)
-        else:
-            self._names.insert(i, name)
-            self._values.insert(i, value)
-            self._running.insert(i, value)
-        for j in range(i, len(self._names)):
-            prev = self._running[j - 1] if j else None
-            self._running[j] = self._values[j] if prev is None else max(prev, self._values[j])
-
-    def before(self, name: str) -> int | None:
-        """The largest value of names strictly smaller than ``name``, or None."""
-        i = bisect.bisect_left(self._names, name)
-        return self._running[i - 1] if i else None
-
-
-def file_floors(committed: FileMaxima, batch_maxima: dict[str, int], delay_seconds: int) -> list[tuple[str, int]]:
+def file_floors(committed: DataFrame, latest: dict[str, int], delay_seconds: int) -> list[tuple[str, int]]:
     """``(base, earliest kept event second)`` for every file of a batch that has an earlier file.
 
-    Earlier files are committed ones and the files of the same batch with a
-    smaller base name.
+    ``latest`` holds the latest event second of each of the batch's files, and
+    ``committed`` (``key``, ``note``) those of the files before. Earlier files are
+    those of either with a smaller base name. The committed table is reduced to
+    one maximum for each gap between the batch's names.
     """
-    floors = []
-    running = None
-    for name in sorted(batch_maxima):
-        candidates = [v for v in (committed.before(name), running) if v is not None]
-        if candidates:
-            floors.append((name, max(candidates) - delay_seconds))
-        running = batch_maxima[name] if running is None else max(running, batch_maxima[name])
+    names = sorted(latest)
+    if not names:
+        return []
+    gap = F.size(F.filter(F.array(*map(F.lit, names)), lambda name: name <= F.col("key")))
+    before = {r.gap: r.es for r in committed.where("key is not null and note is not null")
+              .groupBy(gap.alias("gap")).agg(F.max("note").alias("es")).collect()}
+    floors, seen = [], []
+    for i, name in enumerate(names):
+        seen = [max(seen + [before[i]])] if i in before else seen
+        if seen:
+            floors.append((name, seen[0] - delay_seconds))
+        seen = [max(seen + [latest[name]])]
     return floors
 
 
@@ -102,22 +80,13 @@ def start_daily_counts(spark: SparkSession, source: str, checkpoint: str, out_di
         base_name("file_name").alias("base"), "item_id", "rating",
         F.to_date("rated_at").alias("day"), _event_seconds().alias("es"))
     counts_dir = f"{out_dir}/counts"
-    state: dict = {}
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if not state:
-            maxima = FileMaxima()
-            committed = set()
-            for r in read_commits(spark, counts_dir).collect():
-                committed.add(r.batch)
-                if r.key is not None and r.note is not None:
-                    maxima.add(r.key, r.note)
-            state.update(maxima=maxima, committed=committed)
-        if batch_id in state["committed"]:
+        if is_committed(spark, counts_dir, batch_id):
             return
         batch.persist()
         latest = {r.base: r.es for r in batch.groupBy("base").agg(F.max("es").alias("es")).collect()}
-        floors = file_floors(state["maxima"], latest, delay_seconds)
+        floors = file_floors(read_commits(spark, counts_dir), latest, delay_seconds)
         kept = batch
         if floors:
             # one row per file of this batch, bounded by the files a trigger takes
@@ -127,9 +96,6 @@ def start_daily_counts(spark: SparkSession, source: str, checkpoint: str, out_di
         counts = kept.groupBy("item_id", "day").agg(
             F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
         write_batch(counts, counts_dir, batch_id, notes=sorted(latest.items()))
-        for name, value in latest.items():
-            state["maxima"].add(name, value)
-        state["committed"].add(batch_id)
         batch.unpersist()
 
     writer = accepted.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import functions as F
 
@@ -142,12 +143,19 @@ def test_daily_counts_restart_with_several_files_per_batch(spark, sf001, scratch
     assert all(abs(g[3] - w[3]) < 1e-9 for g, w in zip(got, want))
 
 
-def test_file_maxima_answers_latest_before_a_name():
-    m = daily_counts.FileMaxima()
-    for name, value in [("f3", 30), ("f1", 50), ("f2", 10), ("f3", 5)]:
-        m.add(name, value)
-    assert [m.before(n) for n in ["f0", "f1", "f2", "f3", "f4"]] == [None, None, 50, 50, 50]
-    assert daily_counts.file_floors(m, {"f2": 70, "f1b": 90}, 7) == [("f1b", 43), ("f2", 83)]
+def test_file_floors_match_brute_force(spark):
+    rng = random.Random(3)
+    name = lambda: f"ratings-{rng.randrange(12):02d}.csv"
+    for _ in range(12):
+        committed = [(name(), rng.randrange(1000)) for _ in range(rng.randrange(15))]
+        latest = {name(): rng.randrange(1000) for _ in range(rng.randrange(6))}
+        table = spark.createDataFrame([*committed, (None, None)], "key string, note long")
+        want = []
+        for base in sorted(latest):
+            earlier = [v for n, v in [*committed, *latest.items()] if n < base]
+            if earlier:
+                want.append((base, max(earlier) - 7))
+        assert daily_counts.file_floors(table, latest, 7) == want
 
 
 def test_replayed_batch_writes_nothing(spark, scratch):
@@ -163,26 +171,6 @@ def test_replayed_batch_writes_nothing(spark, scratch):
     assert got == [(0, 1), (0, 2), (1, 3)]
 
 
-def test_file_maxima_matches_brute_force_in_any_order():
-    from hypothesis import given, settings
-    from hypothesis import strategies as st
-
-    names = st.sampled_from([f"ratings-{i:02d}.csv" for i in range(12)])
-
-    @settings(max_examples=200, deadline=None)
-    @given(st.lists(st.tuples(names, st.integers(0, 10**9)), max_size=30), names)
-    def check(adds, probe):
-        m = daily_counts.FileMaxima()
-        seen = {}
-        for name, value in adds:
-            m.add(name, value)
-            seen[name] = max(seen.get(name, value), value)
-        earlier = [v for n, v in seen.items() if n < probe]
-        assert m.before(probe) == (max(earlier) if earlier else None)
-
-    check()
-
-
 def test_half_written_commit_marker_does_not_block_a_replay(spark, scratch):
     from caudal.streaming.common import read_batches, write_batch
 
