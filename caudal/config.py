@@ -78,5 +78,5 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     from being recomputed (or lost with an executor). The path must be new:
     nothing that exists is replaced.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.parquet(path)
