@@ -21,6 +21,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caudal.sources.tables import read_table
 
@@ -172,10 +173,11 @@ def compile_vocabulary(model_file: str) -> Transducer:
     return Transducer(ids, weights, byte_ids, written, merging=all(w == int(w) for w in weights.values()))
 
 
-def encode_texts(docs: DataFrame, transducer: Transducer) -> DataFrame:
+def encode_texts(docs: DataFrame, transducer: Transducer, keep: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``piece_ids``, ``n_pieces`` and ``round_trip`` (decoding gives the text again) of each row.
 
-    Null and empty texts have no pieces and count as coming back.
+    Null and empty texts have no pieces and count as coming back. The columns
+    named in ``keep`` follow unchanged.
     """
     shared = docs.sparkSession.sparkContext.broadcast(transducer)  # of the vocabulary's size
 
@@ -184,10 +186,12 @@ def encode_texts(docs: DataFrame, transducer: Transducer) -> DataFrame:
         for batch in batches:
             ids = [automaton.encode(text) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "piece_ids": ids, "n_pieces": list(map(len, ids)),
-                                "round_trip": [automaton.decode(i) == (text or "") for i, text in zip(ids, batch["text"])]})
+                                "round_trip": [automaton.decode(i) == (text or "") for i, text in zip(ids, batch["text"])],
+                                **{name: batch[name] for name in keep}})
 
-    return docs.selectExpr("cast(doc_id as long) as doc_id", "text").mapInPandas(
-        encode, "doc_id long, piece_ids array<int>, n_pieces int, round_trip boolean")
+    kept = "".join(f", `{name}` {docs.schema[name].dataType.simpleString()}" for name in keep)
+    return docs.select(F.col("doc_id").cast("long"), "text", *keep).mapInPandas(
+        encode, "doc_id long, piece_ids array<int>, n_pieces int, round_trip boolean" + kept)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str, model_file: str = MODEL_FILE) -> DataFrame:

@@ -34,13 +34,17 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents in training order: as often as the mix reads them, or not at all."""
-    return mixing.training_order(mixing.curriculum(docs)).select(*docs.columns)
+    """The documents in training order: as often as the mix reads them, or not at all.
+
+    ``position`` keeps that order: readers of the written table may take its files in any order.
+    """
+    columns = [c for c in docs.columns if c != "position"]
+    return mixing.training_order(mixing.curriculum(docs)).select(*columns, "position")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Each document's piece ids."""
-    return pieces.encode_texts(docs, pieces.compile_vocabulary(pieces.MODEL_FILE))
+    """Each document's piece ids; training reads them by ``position``, equal ones by ``doc_id``."""
+    return pieces.encode_texts(docs, pieces.compile_vocabulary(pieces.MODEL_FILE), keep=("position",))
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
