@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.config import materialize, run_dir
+from caudal.operators.joins import small_side_join
 from caudal.sources.tables import read_table
 
 SHINGLE = 5
@@ -119,6 +120,9 @@ def marked(cells: np.ndarray, table: np.ndarray) -> np.ndarray:
 def candidates(docs: DataFrame, table: np.ndarray) -> DataFrame:
     """One row per text: ``n_shingles`` and, if it may have a partner, its set and the cells to look up.
 
+    ``row`` numbers the rows; it is fixed once they are written. Ids need not be
+    unique, so ``text_hash`` tells different texts of one id apart.
+
     Cells that no other text has come first in every look-up order. A text with
     more of them than an alike text could differ in has no partner.
     """
@@ -137,10 +141,12 @@ def candidates(docs: DataFrame, table: np.ndarray) -> DataFrame:
                         bands.append({"wanted": wanted, "cells": common.view(np.int64)})
                 key = np.array([np.bitwise_xor.reduce(mixed(members)), members.sum()], np.uint64).tobytes() if bands else None
                 rows.append((len(members), key, members.view(np.int64) if bands else None, bands or None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "node", "members", "bands"]).assign(doc_id=batch["doc_id"].values)
+            yield pd.DataFrame(rows, columns=["n_shingles", "node", "members", "bands"]).assign(
+                doc_id=batch["doc_id"].values, text_hash=batch["text_hash"].values)
 
-    schema = "n_shingles long, node binary, members array<long>, bands array<struct<wanted:int,cells:array<long>>>, doc_id long"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(find, schema)
+    schema = "n_shingles long, node binary, members array<long>, bands array<struct<wanted:int,cells:array<long>>>, doc_id long, text_hash long"
+    return (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+            .mapInPandas(find, schema).withColumn("row", F.monotonically_increasing_id()))
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -173,18 +179,19 @@ def components(nodes: DataFrame, links: DataFrame, job: str) -> DataFrame:
         current = materialize(moved.select("node", F.coalesce("new", "group").alias("group")), run_dir(spark, f"{job}-groups"))
 
 
-def link_near_copies(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+def linked_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles``, ``group`` and ``smallest`` of every row of ``docs``.
 
-    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
-    included. Null, empty and blank texts have no shingles and are linked with
-    nothing. Rows with a null id take part; they never name a component.
+    Linked rows share a ``group``, whatever their ids; ``smallest`` is the smallest
+    ``doc_id`` in it. Both are null for texts that cannot have a partner.
     """
     spark = docs.sparkSession
     found = materialize(candidates(docs, shared_cells(docs)), run_dir(spark, "near-copy-candidates"))
     maybe = found.where("node is not null")
-    # Texts with equal sets are one node, named by its smallest id.
-    nodes = materialize(maybe.groupBy("node").agg(F.min("doc_id").alias("group")), run_dir(spark, "near-copy-nodes"))
+    # Texts with equal sets are one node; its first row stands for it.
+    named = materialize(maybe.groupBy("node").agg(F.min("row").alias("group"), F.min("doc_id").alias("smallest")),
+                        run_dir(spark, "near-copy-nodes"))
+    nodes = named.select("node", "group")
     looked_up = (maybe.select("node", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("band", "at"))
                  .select("node", "n", "band", "at.wanted", F.explode("at.cells").alias("cell")).distinct())
     looked_up = materialize(looked_up, run_dir(spark, "near-copy-lookups"))
@@ -193,8 +200,8 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
     cells = (looked_up.join(counts, "cell", "left").withColumn("nth", rarest)
              .where("nth <= wanted and texts > 1").select("node", "n", "cell"))
     cells = materialize(cells, run_dir(spark, "near-copy-cells"))
-    sets = (maybe.select("node", "doc_id", "members").join(cells.select("node").distinct(), "node")
-            .join(nodes, "node").where(F.col("doc_id").eqNullSafe(F.col("group"))).select("node", "members"))
+    sets = (maybe.select("node", "row", "members").join(cells.select("node").distinct(), "node")
+            .join(nodes, "node").where(F.col("row") == F.col("group")).select("node", "members"))
     sets = materialize(sets, run_dir(spark, "near-copy-sets"))
 
     first = cells.groupBy("cell").agg(F.min(F.struct("node", "n")).alias("first")).select(
@@ -212,8 +219,20 @@ def link_near_copies(docs: DataFrame) -> DataFrame:
             .select("a", "b").distinct()
             .join(stars, ["a", "b"], "left_anti"))
     groups = components(groups, compare(rest, sets), "near-copy-rest")
-    return (found.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
-            .select("doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("component_id")))
+    smallest = groups.join(named.select("node", "smallest"), "node").groupBy("group").agg(F.min("smallest").alias("smallest"))
+    groups = small_side_join(groups, smallest, ["group"], ["node"])
+    return (found.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left")
+            .select("doc_id", "text_hash", "n_shingles", "group", "smallest"))
+
+
+def link_near_copies(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of every row of ``docs`` (``doc_id``, ``text``).
+
+    ``component_id`` is the smallest ``doc_id`` that links lead to, the row's own
+    included. Null, empty and blank texts have no shingles and are linked with
+    nothing. Rows with a null id take part; they never name a component.
+    """
+    return linked_rows(docs).select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -222,8 +241,25 @@ def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies: the one with the smallest ``doc_id``."""
+    """``docs`` with one row of each group of near copies: the one with the smallest ``doc_id``.
+
+    Rows are told apart by id and text, so an id that two texts share costs
+    neither its place, and of a repeated row one stays. Null ids come last.
+    Blank texts are copies of nothing and all stay.
+    """
     spark = docs.sparkSession
-    linked = materialize(link_near_copies(docs), run_dir(spark, "near-copies"))
-    copies = linked.where("component_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti")
+    linked = materialize(linked_rows(docs).where("group is not null").select(
+        "group", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash").alias("key")), run_dir(spark, "near-copies"))
+    first = linked.groupBy("group").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
+    keys = small_side_join(linked, first, ["group"], ["key"]).groupBy("key", "first").agg(F.count(F.lit(1)).alias("rows"))
+    keys = materialize(keys.select("key.*", (F.col("key") == F.col("first")).alias("stays"), "rows").where("not stays or rows > 1"),
+                       run_dir(spark, "near-copy-keys"))
+
+    def only(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        same = rows["doc_id"].cast("long").eqNullSafe(listed["doc_id"]) & (F.xxhash64(rows["text"]) == listed["text_hash"])
+        return rows.join(listed, same, how)
+
+    repeated = keys.where("stays")
+    if repeated.isEmpty():
+        return only(docs, keys, "left_anti")
+    return only(docs, keys, "left_anti").unionByName(only(docs, repeated, "left_semi").dropDuplicates(["doc_id", "text"]))
