@@ -1,7 +1,7 @@
 """Filtering web pages by URL: site rules first, then learned path templates.
 
-Each host's paths form a tree. A segment that few of its siblings' pages share,
-such as an article number, becomes a wildcard; the rest stay as written. That
+Each host's paths form a tree. A segment that few pages share, on its host and
+over all hosts, becomes a wildcard, such as an article number; the rest stay as written. That
 leaves a few templates per host, for instance ``/news/*``. Pages on which a site
 rule has decided are the labels: a template is blocked when most of its
 labelled pages are, smoothed towards similar branches and, where a host has no
@@ -20,8 +20,8 @@ from caudal.sources.tables import read_table
 
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
 LEVELS = 4  # path segments told apart; deeper ones share the wildcard "**"
-KEEP_SHARE = 0.02  # of its parent's pages a segment needs to stay as written
-KEEP_PAGES = 5  # and so many pages
+KEEP_PAGES = 5  # that a segment needs to stay as written
+KEEP_FACTOR = 10  # times the square of its pages must reach its parent's pages: equal sections stay, thousands of user names do not
 PSEUDO = 4.0  # weight of the wider template in a smoothed purity, in pages
 ALIKE = 2.0  # standard errors within which sibling branches count as similar
 
@@ -50,6 +50,12 @@ def matching_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return pick(0), pick(1)
 
 
+def frequent(counts: DataFrame, parent: list[str]) -> DataFrame:
+    """The rows of ``counts`` (``parent``, ``segment``, ``n`` pages) whose segments are common below their parent."""
+    totals = counts.groupBy(*parent).agg(F.sum("n").alias("pages"))
+    return counts.where(F.col("n") >= KEEP_PAGES).join(totals, parent).where(KEEP_FACTOR * F.col("n") * F.col("n") >= F.col("pages"))
+
+
 def templates(pages: DataFrame) -> DataFrame:
     """Add ``template`` and ``branch`` (the template without its last segment) to rows with ``host`` and ``path``.
 
@@ -64,15 +70,18 @@ def templates(pages: DataFrame) -> DataFrame:
     for level in range(min(depth, LEVELS)):
         placed = placed.withColumn("segment", F.get("segments", F.lit(level)))
         inner = placed.where(F.col("segment").isNotNull())
-        totals = inner.groupBy("host", "template").agg(F.count(F.lit(1)).alias("pages"))
-        frequent = (inner.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("n"))
-                    .where(F.col("n") >= KEEP_PAGES).join(totals, ["host", "template"])
-                    .where(F.col("n") >= KEEP_SHARE * F.col("pages")).select("host", "template", "segment", F.lit(True).alias("kept")))
-        named = small_side_join(placed, frequent, ["host", "template", "segment"], ["path"], how="left")
-        step = F.concat("template", F.lit("/"), F.when(F.col("kept"), F.col("segment")).otherwise("*"))
+        on_host = inner.groupBy("host", "template", "segment").agg(F.count(F.lit(1)).alias("n"))
+        kept = frequent(on_host, ["host", "template"]).select("host", "template", "segment", F.lit(True).alias("kept"))
+        # A section that other hosts have too is known by its name where it is small. Numbers that
+        # count up on every host have about one page on each and are no sections.
+        everywhere = on_host.groupBy("template", "segment").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("hosts"))
+        known = frequent(everywhere, ["template"]).where("n >= 2 * hosts").select("template", "segment", F.lit(True).alias("known"))
+        named = small_side_join(placed, kept, ["host", "template", "segment"], ["path"], how="left")
+        named = small_side_join(named, known, ["template", "segment"], ["path"], how="left")
+        step = F.concat("template", F.lit("/"), F.when(F.coalesce("kept", "known"), F.col("segment")).otherwise("*"))
         placed = (named.withColumn("branch", F.when(F.col("segment").isNull(), F.col("branch")).otherwise(F.col("template")))
                   .withColumn("template", F.when(F.col("segment").isNull(), F.col("template")).otherwise(step))
-                  .drop("kept", "segment"))
+                  .drop("kept", "known", "segment"))
         placed = materialize(placed, run_dir(spark, "url-templates"))
     deeper = F.size("segments") > LEVELS
     return (placed.withColumn("branch", F.when(deeper, F.col("template")).otherwise(F.col("branch")))
