@@ -24,7 +24,7 @@ EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 CARD = r"(?<![0-9A-Za-z])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9A-Za-z])"
 PHONE = (r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
-         r"|(?<![0-9A-Za-z])\+[0-9]{1,3}(?:[ .-]?[0-9]{2,4}){3,4}(?![0-9A-Za-z])"
+         r"|(?<![0-9A-Za-z])\+[0-9](?:[ .-]?[0-9]){6,18}(?![0-9A-Za-z])"
          r"|(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9A-Za-z-])")
 # A title tells where a name begins and its gender.
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
@@ -32,7 +32,7 @@ FEMALE = ("Mrs", "Ms", "Frau", "Madame", "Señora", "Госпожа")
 TITLE = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? "
 NAME = TITLE + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, IP, CARD, PHONE, NAME))
-HINT = "@|[0-9]{3}|[0-9][.][0-9]|" + "|".join(MALE + FEMALE)  # in every text with an entity, and quick to look for
+HINT = "@|[0-9]{3}|[+][0-9]|[0-9][.][0-9]|" + "|".join(MALE + FEMALE)  # in every text with an entity, and quick to look for
 
 FIRST_NAMES = {
     ("latin", "m"): ("Adam", "Bruno", "Carl", "David", "Erik", "Felix", "Hugo", "Jonas", "Leo", "Martin", "Oscar", "Simon"),
@@ -101,7 +101,7 @@ def candidate(who: Column, attempt: Column, key: str) -> Column:
                                         .otherwise(syllables(noise, size, LATIN))))
         .when(kind == "ip", F.concat_ws(".", *map(octet, range(4))))
         .when(kind == "card", with_check_digit(F.concat(F.substring(value, 1, 1), F.substring(as_digits(noise), 1, 14))))
-        .otherwise(F.substring(as_digits(noise), 1, 10)))
+        .otherwise(F.substring(as_digits(noise), F.lit(1), F.length(value))))
 
 
 def assign(entities: DataFrame, key: str) -> DataFrame:
