@@ -3,7 +3,8 @@
 E-mail addresses, phone numbers, card numbers, IP addresses and names after a
 title are found in each text. Every distinct entity gets one surrogate, derived
 from a secret key: the same person, number or host gets the same surrogate in
-all documents and spellings, and different ones never share one. That is
+all documents and spellings, and different ones never share one. People are told
+apart by surname, gender and given names. That is
 checked over the whole corpus; an entity whose surrogate is taken, or is itself
 some real entity, moves on to its next candidate.
 """
@@ -31,6 +32,7 @@ MALE = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
 FEMALE = ("Mrs", "Ms", "Frau", "Madame", "Señora", "Госпожа")
 TITLE = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? "
 NAME = TITLE + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+PARTICLE = r"^\p{Ll}+$"
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, IP, CARD, PHONE, NAME))
 HINT = "@|[0-9]{3}|[+][0-9]|[0-9][.][0-9]|" + "|".join(MALE + FEMALE)  # in every text with an entity, and quick to look for
 
@@ -51,11 +53,16 @@ def digits(value: Column) -> Column:
 def entity(found: Column) -> Column:
     """``kind:identity`` of a match, the same for all its spellings.
 
-    Phone numbers are told apart by their last ten digits, people by their surname.
+    Phone numbers are told apart by their last ten digits. People are
+    ``person:gender:names``, see :func:`name_parts`.
     """
     kind = lambda name, value: F.concat(F.lit(name + ":"), value)
+    gender = F.when(F.regexp_extract(found, r"^\p{L}+", 0).isin(*MALE), "m:").otherwise("f:")
+    # Initials count as names; particles such as "van" stay as they are.
+    words = F.split(F.regexp_replace(F.regexp_replace(found, "^" + TITLE, ""), r"(\p{Lu})\.[ -]?", "$1 "), " ")
+    names = F.array_join(F.transform(words, lambda w: F.when(w.rlike(PARTICLE), w).otherwise(F.initcap(F.translate(w, "’", "'")))), " ")
     return (F.when(found.contains("@"), kind("email", F.lower(found)))
-            .when(found.rlike(r"\p{L}"), kind("name", F.substring_index(found, " ", -1)))
+            .when(found.rlike(r"\p{L}"), kind("person", F.concat(gender, names)))
             .when(found.rlike(f"^{IP}$"), kind("ip", found))
             .when(F.length(digits(found)) == 16, kind("card", digits(found)))
             .otherwise(kind("phone", F.right(digits(found), F.lit(10)))))
@@ -95,10 +102,20 @@ def candidate(who: Column, attempt: Column, key: str) -> Column:
     # Later attempts are longer, so names cannot run out.
     size = F.least(attempt + 4, F.lit(60))
     domain = hashed(key, F.substring_index(value, "@", -1))
+    male, cyrillic = value.startswith("m:"), F.substring_index(value, ":", -1).rlike(r"\p{IsCyrillic}")
+
+    def given(script: str, of: tuple[str, ...], ending: str, female_ending: str) -> Column:
+        pick = lambda names: F.get(F.array(*map(F.lit, names)), F.conv(F.substring(noise, 1, 6), 16, 10).cast("int") % len(names))
+        listed = F.when(male, pick(FIRST_NAMES[script, "m"])).otherwise(pick(FIRST_NAMES[script, "f"]))
+        made = F.concat(syllables(noise, size - 2, of), F.when(male, ending).otherwise(female_ending))
+        return F.when(attempt == 0, listed).otherwise(F.initcap(made))
+
     return F.concat(kind, F.lit(":"), F.when(
         kind == "email", F.concat(syllables(noise, size, LATIN), F.lit("@"), syllables(domain, F.lit(5), LATIN), F.lit(".example")))
         .when(kind == "name", F.initcap(F.when(value.rlike(r"\p{IsCyrillic}"), syllables(noise, size, CYRILLIC))
                                         .otherwise(syllables(noise, size, LATIN))))
+        .when(kind == "given", F.concat(F.substring_index(value, ":", 2), F.lit(":"), F.when(cyrillic, given("cyrillic", CYRILLIC, "н", "на"))
+                                        .otherwise(given("latin", LATIN, "n", "na"))))
         .when(kind == "ip", F.concat_ws(".", *map(octet, range(4))))
         .when(kind == "card", with_check_digit(F.concat(F.substring(value, 1, 1), F.substring(as_digits(noise), 1, 14))))
         .otherwise(F.substring(as_digits(noise), F.lit(1), F.length(value))))
@@ -124,7 +141,35 @@ def assign(entities: DataFrame, key: str) -> DataFrame:
         current = checked.select("who", (F.col("attempt") + clash.cast("int")).alias("attempt"))
 
 
-def render(found: Column, surrogate: Column, key: str) -> Column:
+def name_parts(people: DataFrame) -> DataFrame:
+    """One row per word of each person's (``who``) names: its place ``at``, the ``word`` and the entity ``part`` it is.
+
+    A surname is ``name:surname``, so relatives keep a common one. A given name
+    is ``given:gender:surname:name``: within a surname and gender no two share a
+    surrogate, so no two people do. Particles are no entity.
+    """
+    names = F.split(F.substring_index("who", ":", -1), " ")
+    surname = F.element_at("names", -1)
+    return (people.select("who", F.substring("who", 8, 1).alias("gender"), names.alias("names"))
+            .select("who", "gender", surname.alias("surname"), F.size("names").alias("n"), F.posexplode("names").alias("at", "word"))
+            .select("who", "at", "word", F.when(F.col("at") == F.col("n") - 1, F.concat(F.lit("name:"), "surname"))
+                    .when(~F.col("word").rlike(PARTICLE), F.concat_ws(":", F.lit("given"), "gender", "surname", "word")).alias("part")))
+
+
+def assign_all(entities: DataFrame, key: str) -> DataFrame:
+    """A ``surrogate`` for every distinct entity (``who``); those of people are put together from their names'."""
+    person = F.col("who").startswith("person:")
+    parts = materialize(name_parts(entities.where(person)), run_dir(entities.sparkSession, "name-parts"))
+    named = parts.where("part is not null").select(F.col("part").alias("who")).distinct()
+    given = assign(entities.where(~person).unionByName(named), key)
+    new = F.coalesce(F.substring_index("surrogate", ":", -1), "word")
+    people = (parts.join(given.withColumnRenamed("who", "part"), "part", "left")
+              .groupBy("who").agg(F.sort_array(F.collect_list(F.struct("at", new.alias("new")))).alias("words"))
+              .select("who", F.concat(F.lit("person:"), F.array_join("words.new", " ")).alias("surrogate")))
+    return given.unionByName(people)
+
+
+def render(found: Column, surrogate: Column) -> Column:
     """Write a surrogate in the format of the match it replaces."""
     new = F.substring_index(surrogate, ":", -1)
     length = F.length(found)
@@ -134,17 +179,9 @@ def render(found: Column, surrogate: Column, key: str) -> Column:
         return F.when(c.rlike("[0-9]") & (right < F.length(new)), F.substring(new, F.length(new) - right, F.lit(1))).otherwise(c)
 
     number = F.array_join(F.transform(F.split(found, ""), digit), "")
-    title = F.substring_index(found, " ", 1)
-    male = F.regexp_replace(title, r"\.", "").isin(*MALE)
-    given = F.regexp_extract(found, r" (\S+) \S+$", 1)
-
-    def first(script: str) -> Column:
-        pick = lambda names: F.get(F.array(*map(F.lit, names)), F.conv(F.substring(hashed(key, given), 1, 6), 16, 10).cast("int") % len(names))
-        return F.when(male, pick(FIRST_NAMES[script, "m"])).otherwise(pick(FIRST_NAMES[script, "f"]))
-
-    name = F.concat_ws(" ", title, F.when(given != "", F.when(given.rlike(r"\p{IsCyrillic}"), first("cyrillic")).otherwise(first("latin"))), new)
+    name = F.concat(F.regexp_extract(found, "^" + TITLE, 0), new)
     return (F.when(surrogate.startswith("email:") | surrogate.startswith("ip:"), new)
-            .when(surrogate.startswith("name:"), name).otherwise(number))
+            .when(surrogate.startswith("person:"), name).otherwise(number))
 
 
 def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
@@ -161,12 +198,12 @@ def replace_entities(docs: DataFrame, key: str, text: str = "text") -> DataFrame
               .withColumn("who", F.transform("found", entity)).withColumn("gaps", gaps))
     # Documents with the same entities in the same order share one list of surrogates.
     lists = materialize(marked.select("who").distinct(), run_dir(spark, "entity-lists"))
-    given = assign(lists.select(F.explode("who").alias("who")).distinct(), key)
+    given = assign_all(lists.select(F.explode("who").alias("who")).distinct(), key)
     single = lists.select(F.col("who").alias("all"), F.posexplode("who").alias("at", "who"))
     ready = (single.join(given, "who").groupBy("all").agg(F.sort_array(F.collect_list(F.struct("at", "surrogate"))).alias("new"))
              .select(F.col("all").alias("who"), F.col("new.surrogate").alias("new")))
     ready = materialize(ready, run_dir(spark, "surrogate-lists"))
-    written = F.zip_with("found", "new", lambda old, new: render(old, new, key))
+    written = F.zip_with("found", "new", lambda old, new: render(old, new))
     whole = F.array_join(F.flatten(F.transform(
         F.arrays_zip(F.col("gaps").alias("gap"), written.alias("hit")),
         lambda part: F.array(part["gap"], F.coalesce(part["hit"], F.lit(""))))), "")

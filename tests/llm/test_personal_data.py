@@ -18,3 +18,10 @@ def test_international_numbers_in_short_groups(spark):
     for old, new in zip(texts[:2], got):
         assert new != old and re.sub("[0-9]", "0", new) == re.sub("[0-9]", "0", old)
     assert got[2] == texts[2]
+
+
+def test_people_of_one_surname_stay_distinct(spark):
+    given = [a + b for a in ("Al", "Be", "Co", "Du", "El") for b in ("ba", "do", "ri", "mus", "na", "ka")]
+    got = replaced(spark, [f"{title} {name} Petrov" for title in ("Mr", "Ms") for name in given] + ["Mr Petrov", "Mr Alba Petrov"])
+    assert len(set(got[:60])) == 60 and got[61] == got[0]
+    assert {text.split()[-1] for text in got} == {got[60].split()[-1]} != {"Petrov"}
