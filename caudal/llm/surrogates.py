@@ -30,8 +30,15 @@ PHONE = (r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-
 # A title tells where a name begins and its gender.
 MALE = ("Mr", "Herr", "Monsieur", "Señor", "Господин")
 FEMALE = ("Mrs", "Ms", "Frau", "Madame", "Señora", "Госпожа")
-TITLE = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? "
-NAME = TITLE + r"\p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
+DEGREES = ("Dr", "Prof", "Professor", "Doktor", "Doctor")
+TITLE = rf"(?<!\p{{L}})(?:{'|'.join(MALE + FEMALE)})\.? (?:(?:{'|'.join(DEGREES)})\.? )*+"
+# A name is a run of capitalised words: with hyphens, apostrophes (but not "'s") and inner capitals, as in
+# O'Brien, Anna-Maria, McDonald or d'Arc, and with initials and particles before them. The last word is the surname.
+WORD = (rf"(?!(?:{'|'.join(MALE + FEMALE + DEGREES)}|Jr|Sr|II|III|IV)(?!\p{{L}}))(?:\p{{Ll}}{{1,4}}['’-]?)?\p{{Lu}}"
+        r"(?:[\p{L}\p{M}]|['’-](?!(?:s|d|ll|re|ve)(?!\p{L}))\p{L})++")
+BEFORE = (r"(?:\p{Lu}\.[ -]?|\p{Lu} |(?:(?:von|van|de)(?: (?:der|den|dem|la|las|los))?|vom|zu|zum|zur|ten|ter|del|della|di|da|do|dos|das|du|la|le"
+          r"|los|las|el|al|bin|bint|ibn|af|av|y) )*+")
+NAME = TITLE + BEFORE + WORD + f"(?: {BEFORE}{WORD})*+"
 PARTICLE = r"^\p{Ll}+$"
 ENTITY = "|".join(f"(?:{p})" for p in (EMAIL, IP, CARD, PHONE, NAME))
 HINT = "@|[0-9]{3}|[+][0-9]|[0-9][.][0-9]|" + "|".join(MALE + FEMALE)  # in every text with an entity, and quick to look for

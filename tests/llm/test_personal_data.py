@@ -25,3 +25,17 @@ def test_people_of_one_surname_stay_distinct(spark):
     got = replaced(spark, [f"{title} {name} Petrov" for title in ("Mr", "Ms") for name in given] + ["Mr Petrov", "Mr Alba Petrov"])
     assert len(set(got[:60])) == 60 and got[61] == got[0]
     assert {text.split()[-1] for text in got} == {got[60].split()[-1]} != {"Petrov"}
+
+
+def test_whole_names_are_replaced(spark):
+    names = ["Mr John Fitzgerald Kennedy", "Frau Anna-Maria Schmidt", "Mr McDonald", "Mr O'Brien", "Mr O’Brien", "Herr Dr. Ludwig van der Berg",
+             "Mr J. F. Kennedy", "Mr J.F. Kennedy", "Madame d'Arc", "Señora María de la Cruz", "Mr KENNEDY"]
+    got = replaced(spark, [f"saw {name}'s house, then left" for name in names])
+    for name, text in zip(names, got):
+        assert text.startswith("saw " + name.split()[0]) and text.endswith("'s house, then left")
+        assert not {w for w in re.findall(r"\w{3,}", name)[1:] if w not in ("van", "der")} & set(re.findall(r"\w+", text))
+    surname = [re.search(r"(\w+)'s", text)[1] for text in got]
+    assert surname[0] == surname[6] == surname[7] == surname[10] and surname[3] == surname[4]
+    assert " van der " in got[5]
+    both = replaced(spark, ["Mr Smith and Mrs Jones met Señor García y Señora López"])[0]
+    assert re.fullmatch(r"Mr \w+ and Mrs \w+ met Señor \w+ y Señora \w+", both)
