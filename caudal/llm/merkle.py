@@ -21,41 +21,60 @@ from pyspark.sql import functions as F
 from caudal.config import materialize, run_dir
 from caudal.sources.tables import read_table
 
-SHORT_TEXT = 256  # characters below which passages are cut finer
-PASSAGE, SHORT_PASSAGE = 32, 8  # characters of a passage, on average
+SHORT_TEXT = 512  # characters below which passages are also cut finer
+PASSAGE, SHORT_PASSAGE = 32, 8  # characters of a passage, on average; one divides the other, so fine cuts include all others
+ROOT = 33  # characters of a fingerprint before its first section
 
+Codes = tuple[np.ndarray, np.ndarray | None]  # of a text's passages, sorted; and of its fine ones if it is short
 
-def passage_codes(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """16-bit codes of a text's passages and the character at which each begins.
 
-    Cuts depend on four neighbouring characters, and every line starts anew.
+def passage_codes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]:
+    """32-bit codes of a text's passages and the character at which each begins.
+
+    Cuts depend on four neighbouring characters, and every line starts anew. A
+    short text has fine passages; the third value says which of them begin a
+    passage of the usual length, whose code is the sum of theirs.
     """
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.uint64)
     if not len(chars):
-        return np.empty(0, np.uint16), np.empty(0, np.int64)
+        return np.empty(0, np.uint32), np.empty(0, np.int64), np.empty(0, bool)
     window = chars * np.uint64(0x9E3779B97F4A7C15)
     for back in (1, 2, 3):
         window[back:] += chars[:-back] * np.uint64((0xC2B2AE3D27D4EB4F * (2 * back + 1)) % 2**64)
     window ^= window >> np.uint64(29)
     window *= np.uint64(0xBF58476D1CE4E5B9)
     window ^= window >> np.uint64(32)
-    ends = (window % np.uint64(SHORT_PASSAGE if len(chars) < SHORT_TEXT else PASSAGE) == 0) | (chars == 10)
+    ends = usual = (window % np.uint64(PASSAGE) == 0) | (chars == 10)
+    short = len(chars) < SHORT_TEXT
+    if short:
+        ends = usual | (window % np.uint64(SHORT_PASSAGE) == 0)
     starts = np.flatnonzero(np.concatenate(([True], ends[:-1])))
-    sums = np.add.reduceat(window, starts)
-    return (sums >> np.uint64(48)).astype(np.uint16), starts
+    codes = np.add.reduceat(window, starts).astype(np.uint32)
+    return codes, starts, np.concatenate(([True], usual[:-1]))[starts] if short else None
+
 
+def sorted_codes(codes: np.ndarray, begins: np.ndarray | None) -> Codes:
+    if begins is None or not len(codes):
+        return np.sort(codes), None if begins is None else codes
+    return np.sort(np.add.reduceat(codes, np.flatnonzero(begins), dtype=np.uint32)), np.sort(codes)
 
-def fingerprint(text: str) -> tuple[str, np.ndarray]:
-    """The fingerprint of a text and its passage codes, sorted.
 
-    The form is ``root:section/section``, with paragraphs joined by ``.`` and four
-    hexadecimal digits per passage.
+def fingerprint(text: str) -> tuple[str, Codes]:
+    """The fingerprint of a text and its passage codes.
+
+    The form is ``root:section/section``, with paragraphs joined by ``.`` and eight
+    hexadecimal digits per passage. In short texts these are fine passages, and
+    ``-`` stands where one of the usual length begins.
     """
-    codes, starts = passage_codes(text)
-    digits = codes.astype(">u2").tobytes().hex()
+    codes, starts, usual = passage_codes(text)
+    digits = codes.astype(">u4").tobytes().hex()
+    width = 8
+    if usual is not None:
+        digits = "".join("- "[not u] + digits[8 * i:8 * i + 8] for i, u in enumerate(usual))
+        width = 9
     lines = text.split("\n")
     begins = np.cumsum([0] + [len(line) + 1 for line in lines])
-    first = np.searchsorted(starts, begins) * 4
+    first = np.searchsorted(starts, begins) * width
     root, section = hashlib.blake2b(digest_size=16), hashlib.blake2b(digest_size=16)
     written = []
     for i, line in enumerate(lines):
@@ -65,17 +84,27 @@ def fingerprint(text: str) -> tuple[str, np.ndarray]:
             root.update(section.digest())
             section = hashlib.blake2b(digest_size=16)
         written.append(digits[first[i]:first[i + 1]] + ("/" if blank else "."))
-    return f"{root.hexdigest()}:{''.join(written)[:-1]}", np.sort(codes)
+    return f"{root.hexdigest()}:{''.join(written)[:-1].replace(' ', '')}", sorted_codes(codes, usual)
+
 
+def codes_of(mark: str) -> Codes:
+    """The passage codes that a fingerprint holds."""
+    body = mark[ROOT:].replace("/", "").replace(".", "")
+    codes = np.frombuffer(bytes.fromhex(body.replace("-", "")), dtype=">u4").astype(np.uint32)
+    if body and "-" not in body:
+        return sorted_codes(codes, None)
+    begins = np.zeros(len(codes), bool)
+    begins[np.cumsum([0] + [len(part) // 8 for part in body.split("-")[1:-1]])[:len(codes)]] = True
+    return sorted_codes(codes, begins)
 
-def codes_of(mark: str) -> np.ndarray:
-    """The sorted passage codes that a fingerprint holds."""
-    body = mark.partition(":")[2].replace("/", "").replace(".", "")
-    return np.sort(np.frombuffer(bytes.fromhex(body), dtype=">u2").astype(np.uint16))
 
+def likeness(one: Codes, other: Codes) -> float:
+    """Share of passages, repeats counted, that two texts have in common: 0 to 1; 1 for two empty texts.
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """Share of passages, repeats counted, that two texts have in common: 0 to 1; 1 for two empty texts."""
+    Two short texts are compared by their fine passages, all others by those of the usual length.
+    """
+    fine = one[1] is not None and other[1] is not None
+    a, b = one[fine], other[fine]
     if not len(a) or not len(b):
         return float(len(a) == len(b))
     (x, n), (y, m) = np.unique(a, return_counts=True), np.unique(b, return_counts=True)
@@ -103,6 +132,15 @@ def compared(doc_id, text: str, following: str, own=None, other=None) -> tuple:
             near(codes, changed_codes, mark == changed_mark), near(codes, next_codes, mark == next_mark))
 
 
+def shared_start(a: str, b: str) -> int:
+    """How many characters two strings have in common from their start."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
 def compare_neighbours(docs: DataFrame) -> DataFrame:
     """Fingerprint each document, an edited copy of it, and say how like they and the next document are.
 
@@ -127,13 +165,17 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
                 if last is None:
                     first = text
                 else:
-                    rows.append(compared(*last[:2], text, last[2], own))
+                    row = list(compared(*last[:2], text, last[2], own))
+                    # Most of an edited text's fingerprint is the text's own; it is written once.
+                    shared = shared_start(row[3][ROOT:], row[4][ROOT:])
+                    row[4] = row[4][:ROOT] + row[4][ROOT + shared:]
+                    rows.append((*row, shared))
                 last = (doc_id, text, own)
-            yield pd.DataFrame(rows, columns=columns).assign(part=None, first=None, last=None)
+            yield pd.DataFrame(rows, columns=[*columns, "shared"]).assign(part=None, first=None, last=None)
         if last is not None:
-            yield pd.DataFrame([(last[0], *[None] * 6, part, first, last[1])], columns=[*columns, "part", "first", "last"])
+            yield pd.DataFrame([(last[0], *[None] * 7, part, first, last[1])], columns=[*columns, "shared", "part", "first", "last"])
 
-    walked = materialize(ordered.mapInPandas(walk, COMPARED + ", part int, first string, last string"),
+    walked = materialize(ordered.mapInPandas(walk, COMPARED + ", shared int, part int, first string, last string"),
                          run_dir(spark, "fingerprints"))
     ends = walked.where("part is not null")
     parts = sorted(row[0] for row in ends.select("part").collect())  # one number per partition
@@ -146,7 +188,9 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
             ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
             yield pd.DataFrame([compared(*row) for row in zip(ids, batch["last"], batch["first"])], columns=columns)
 
-    return walked.where("part is null").select(*columns).unionByName(open_ends.mapInPandas(settle, COMPARED))
+    mark = F.col("edited_fingerprint")
+    whole = F.concat(mark.substr(1, ROOT), F.col("fingerprint").substr(F.lit(ROOT + 1), F.col("shared")), mark.substr(F.lit(ROOT + 1), F.length(mark)))
+    return walked.where("part is null").withColumn("edited_fingerprint", whole).select(*columns).unionByName(open_ends.mapInPandas(settle, COMPARED))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
