@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from caudal.sources.tables import read_table
 SHORT_TEXT = 512  # characters below which passages are also cut finer
 PASSAGE, SHORT_PASSAGE = 32, 8  # characters of a passage, on average; one divides the other, so fine cuts include all others
 ROOT = 33  # characters of a fingerprint before its first section
+PARAGRAPH = 16  # characters of a paragraph's hash
 
 Codes = tuple[np.ndarray, np.ndarray | None]  # of a text's passages, sorted; and of its fine ones if it is short
 
@@ -62,7 +64,8 @@ def sorted_codes(codes: np.ndarray, begins: np.ndarray | None) -> Codes:
 def fingerprint(text: str) -> tuple[str, Codes]:
     """The fingerprint of a text and its passage codes.
 
-    The form is ``root:section/section``, with paragraphs joined by ``.`` and eight
+    The form is ``root:section/section``, with paragraphs joined by ``.``. A
+    paragraph is its hash, which tells sections apart too, and eight
     hexadecimal digits per passage. In short texts these are fine passages, and
     ``-`` stands where one of the usual length begins.
     """
@@ -78,18 +81,19 @@ def fingerprint(text: str) -> tuple[str, Codes]:
     root, section = hashlib.blake2b(digest_size=16), hashlib.blake2b(digest_size=16)
     written = []
     for i, line in enumerate(lines):
-        section.update(hashlib.blake2b(line.encode("utf-8", "surrogatepass"), digest_size=16).digest())
+        paragraph = hashlib.blake2b(line.encode("utf-8", "surrogatepass"), digest_size=16)
+        section.update(paragraph.digest())
         blank = not line.strip()
         if blank or i == len(lines) - 1:
             root.update(section.digest())
             section = hashlib.blake2b(digest_size=16)
-        written.append(digits[first[i]:first[i + 1]] + ("/" if blank else "."))
+        written.append(paragraph.hexdigest()[:PARAGRAPH] + digits[first[i]:first[i + 1]] + ("/" if blank else "."))
     return f"{root.hexdigest()}:{''.join(written)[:-1].replace(' ', '')}", sorted_codes(codes, usual)
 
 
 def codes_of(mark: str) -> Codes:
     """The passage codes that a fingerprint holds."""
-    body = mark[ROOT:].replace("/", "").replace(".", "")
+    body = "".join(paragraph[PARAGRAPH:] for paragraph in mark[ROOT:].replace("/", ".").split("."))
     codes = np.frombuffer(bytes.fromhex(body.replace("-", "")), dtype=">u4").astype(np.uint32)
     if body and "-" not in body:
         return sorted_codes(codes, None)
@@ -98,6 +102,29 @@ def codes_of(mark: str) -> Codes:
     return sorted_codes(codes, begins)
 
 
+def differing_paragraphs(one: str, other: str) -> tuple[list[int], list[int]]:
+    """The paragraphs of each of two fingerprinted texts, numbered from 0, that the other lacks at that place.
+
+    Goes down both trees: equal roots end the search, and only sections that
+    differ are searched for their paragraphs.
+    """
+    found: tuple[list[int], list[int]] = ([], [])
+    if one[:ROOT] == other[:ROOT]:
+        return found
+    trees = [[tuple(p[:PARAGRAPH] for p in section.split(".")) for section in mark[ROOT:].split("/")] for mark in (one, other)]
+    starts = [np.cumsum([0] + [len(section) for section in tree]).tolist() for tree in trees]
+    for kind, *sections in SequenceMatcher(None, *trees, autojunk=False).get_opcodes():
+        if kind == "equal":
+            continue
+        spans = sections[:2], sections[2:]
+        inside = [[p for section in tree[low:high] for p in section] for tree, (low, high) in zip(trees, spans)]
+        for same, *places in SequenceMatcher(None, *inside, autojunk=False).get_opcodes():
+            for side in (0, 1) if same != "equal" else ():
+                begin = starts[side][spans[side][0]]
+                found[side].extend(range(begin + places[2 * side], begin + places[2 * side + 1]))
+    return found
+
+
 def likeness(one: Codes, other: Codes) -> float:
     """Share of passages, repeats counted, that two texts have in common: 0 to 1; 1 for two empty texts.
 

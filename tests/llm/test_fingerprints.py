@@ -36,3 +36,12 @@ def test_returned_fingerprints_are_whole(spark):
         text, following = texts[row["doc_id"]], texts[(row["doc_id"] + 1) % 40]
         assert row["fingerprint"] == merkle.fingerprint(text)[0]
         assert row["edited_fingerprint"] == merkle.fingerprint(merkle.edited(text, following))[0]
+
+
+def test_trees_name_the_edited_paragraphs():
+    lines = [letters(i, 80) for i in range(12)]
+    lines[3] = lines[8] = ""
+    changed = lines[:5] + ["new"] + lines[5:10] + ["edited " + lines[10]] + lines[11:]
+    one, other = (merkle.fingerprint("\n".join(text))[0] for text in (lines, changed))
+    assert merkle.differing_paragraphs(one, other) == ([10], [5, 11])
+    assert merkle.differing_paragraphs(one, one) == ([], [])
