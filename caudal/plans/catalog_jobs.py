@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caudal.config import run_dir
+from caudal.config import materialize, run_dir
 from caudal.functions.categories import categories_plain, categories_repr
 from caudal.operators import catalog
 from caudal.plans import inputs
@@ -118,3 +118,30 @@ def products_sql(spark: SparkSession, data_dir: str, query: str = PRODUCTS_SQL_T
 
 
 PRODUCTS_SQL_SQL = "SELECT item_id AS asin, categories FROM products WHERE categories IS NOT NULL"
+
+
+def reconcile_rating_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each rated product id matched to the catalogue, damaged ones repaired where that is certain.
+
+    Writes the matches and, as ``ratings``, all ratings rows with repaired ids under ``out_dir``.
+    """
+    out = out_dir or run_dir(spark, "reconcile_rating_items")
+    ratings = tables.ratings(spark, data_dir)
+    matches = materialize(catalog.reconcile_items(ratings, inputs.products(spark, data_dir)), f"{out}/matches")
+    tables.write_table(catalog.repair_ratings(ratings, matches), f"{out}/ratings")
+    return matches
+
+
+_PLAIN_ID_SQL = ("translate(trim(item_id, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')")
+
+RECONCILE_RATING_ITEMS_SQL = f"""
+WITH r AS (SELECT item_id, {_PLAIN_ID_SQL} AS form, count(*)::BIGINT AS n_rows FROM ratings GROUP BY ALL),
+p AS (SELECT DISTINCT item_id FROM products),
+f AS (SELECT {_PLAIN_ID_SQL} AS form, count(*) AS n, min(item_id) AS product_id FROM p GROUP BY ALL),
+s AS (SELECT r.item_id, n_rows, product_id,
+             CASE WHEN r.item_id IN (SELECT item_id FROM p) THEN 'exact' WHEN n = 1 THEN 'repaired'
+                  WHEN n > 1 THEN 'ambiguous' ELSE 'unknown' END AS status
+      FROM r LEFT JOIN f USING (form))
+SELECT item_id, status, CASE status WHEN 'exact' THEN item_id WHEN 'repaired' THEN product_id END AS product_id, n_rows
+FROM s
+"""

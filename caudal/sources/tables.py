@@ -91,12 +91,6 @@ def read_products_json(spark: SparkSession, path: str) -> DataFrame:
     return raw.withColumnRenamed("asin", "item_id")
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as one row per line, with the file each line came from."""
-    return (spark.read.text(path)
-            .select(F.col("_metadata.file_path").alias("file_name"), "value"))
-
-
 def write_table(df: DataFrame, path: str, fmt: str = "parquet",
                 mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
     """Write a result as a distributed table (one file per task).

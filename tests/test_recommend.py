@@ -122,3 +122,21 @@ def test_correlation_matches_numpy(spark, hand_dir):
     for (a, b), value in got.items():
         assert value == pytest.approx(np.corrcoef(vec[a], vec[b])[0, 1], abs=1e-9)
     assert got[("A", "A")] == pytest.approx(1.0)
+
+
+def test_damaged_ids_are_repaired_only_when_certain(spark, scratch):
+    # made-up product ids, some damaged
+    ids = ["B0A", "b0a", " B0A ", "x1", "X1 ", "0012", "12", "é1", "gone", "B0A\t"]
+    ratings = [(f"u{n}", item, None if n % 2 else 5.0, fixtures.T0) for n, item in enumerate(ids * 2)]
+    products = [("B0A", None, None, None), ("B0A", None, None, None), ("X1", None, None, None), (" x1", None, None, None),
+                ("0012", None, None, None), ("É1", None, None, None)]
+    folder = write_tables(spark, f"{scratch}/in", ratings=(ratings, fixtures.RATINGS_SCHEMA),
+                          products=(products, fixtures.PRODUCTS_SCHEMA))
+    rows = catalog_jobs.reconcile_rating_items(spark, folder, f"{scratch}/out").collect()
+    assert {r.item_id: (r.status, r.product_id, r.n_rows) for r in rows} == {
+        "B0A": ("exact", "B0A", 2), "b0a": ("repaired", "B0A", 2), " B0A ": ("repaired", "B0A", 2),
+        "x1": ("ambiguous", None, 2), "X1 ": ("ambiguous", None, 2), "0012": ("exact", "0012", 2),
+        "12": ("unknown", None, 2), "é1": ("unknown", None, 2), "gone": ("unknown", None, 2), "B0A\t": ("unknown", None, 2)}
+    repaired = sorted((r.user_id, r.item_id, r.rating) for r in spark.read.parquet(f"{scratch}/out/ratings").collect())
+    spelled = {"b0a": "B0A", " B0A ": "B0A"}
+    assert repaired == sorted((u, spelled.get(i, i), s) for u, i, s, _ in ratings)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caudal.operators.popularity import top_rows
 from caudal.sources import tables
+from caudal.sources.text_lines import read_text_lines
 
 
 def test_ratings_csv_round_trip(spark, scratch):
@@ -50,7 +51,7 @@ def test_text_lines_and_table_writer(spark, scratch):
     path = f"{scratch}/lines.txt"
     with open(path, "w") as f:
         f.write("{'a': 1}\nno colon\n")
-    lines = tables.read_text_lines(spark, path)
+    lines = read_text_lines(spark, path, f"{scratch}/lines")
     assert [r.value for r in lines.collect()] == ["{'a': 1}", "no colon"]
     tables.write_table(lines.select("value"), f"{scratch}/out", fmt="json")
     assert spark.read.json(f"{scratch}/out").count() == 2
