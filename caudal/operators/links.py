@@ -37,6 +37,20 @@ def page_links(pages: DataFrame, links: DataFrame, added: DataFrame) -> DataFram
             .join(known.withColumnRenamed("page", "target"), "target", "left_semi"))
 
 
+def lay_out(df: DataFrame, keys: list[str]) -> DataFrame:
+    """``df`` checkpointed in partitions of ``keys``, sorted, so that joins on them leave it in place.
+
+    Adaptive execution hides how a checkpoint is partitioned, so it is off while this one is written.
+    """
+    conf = df.sparkSession.conf
+    parts, adaptive = int(conf.get("spark.sql.shuffle.partitions")), conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return df.repartition(parts, *keys).sortWithinPartitions(*keys).checkpoint()
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def visibility(pages: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
     """``(page, score, score_added)`` after ``rounds``: by present links only, and by all links.
 
@@ -57,8 +71,7 @@ def visibility(pages: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping
     sections = F.ceil(F.col("n_added") / SECTION)
     placed = links.join(degrees.select("page", sections.alias("sections")), "page").withColumn(
         "section", F.pmod(F.xxhash64("target"), F.col("sections"))).drop("sections")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    placed = placed.repartition(parts, "page", "section").checkpoint()
+    placed = lay_out(placed, ["page", "section"])
 
     for i in range(1, rounds + 1):
         idle = state.agg(F.coalesce(F.sum(F.when(F.col("n") == 0, F.col("score"))), F.lit(0.0)),

@@ -42,3 +42,11 @@ def test_related_links_of_missing_lists(spark):
     rows = [("a", (["b"], None, ["c", None])), ("b", None), ("c", ([], [], []))]
     got = links.related_links(spark.createDataFrame(rows, schema)).collect()
     assert sorted((r.page, r.target or "") for r in got) == [("a", ""), ("a", "b"), ("a", "c")]
+
+
+def test_laid_out_links_are_joined_in_place(spark):
+    links_table = links.lay_out(spark.range(100).selectExpr("id % 7 AS page", "id AS target"), ["page"])
+    scores = spark.range(7).withColumnRenamed("id", "page").hint("merge")
+    plan = links_table.join(scores, "page")._jdf.queryExecution().toString()
+    assert plan.split("== Physical Plan ==")[1].count("Exchange hashpartitioning") == 1
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
