@@ -20,6 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +33,7 @@ BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SLICE_BYTES = 1 << 20  # text that is aligned at a time, or one longer document
-HELD_PAIRS = 1 << 21  # pairs a task holds before it hands their counts on
+HELD_PAIRS = 1 << 19  # pairs a task holds before it hands their counts on
 SECTION = 1 << 16  # numbers in one stored part of a count vector
 FAN_IN = 16  # vectors that are summed at a time
 
@@ -61,16 +63,28 @@ class Tokenizers:
         self.b_bytes = [bytes([int(self.b.id_to_piece(i)[1:-1], 16)]) if self.b.is_byte(i)
                         else self.b.id_to_piece(i).replace("▁", " ").encode() for i in range(self.b.vocab_size())]
 
-    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Ids of A and B for each text; none if it is null or empty, or if either does not spell a space and the text."""
-        encoded = []
+    def encode(self, texts: list[str | None]) -> Tokens:
+        """The tokens of each text; none if it is null or empty, or if either vocabulary does not spell a space and the text."""
+        a_ids, b_ids, counts = [], [], []
         for text, b in zip(texts, self.b.encode([text or "" for text in texts], num_threads=1)):
             spelled = b" " + (text or "").encode("utf-8", "replace")
             a = self.a.encode_ordinary(" " + text) if text and b"".join(map(self.b_bytes.__getitem__, b)) == spelled else []
             if b"".join(map(self.a_bytes.__getitem__, a)) != spelled:
-                a = []
-            encoded.append((np.array(a, np.int32), np.array(b if a else [], np.int32)))
-        return encoded
+                a = b = []
+            a_ids.append(np.array(a, np.int32))
+            b_ids.append(np.array(b, np.int32))
+            counts.append((len(a), len(b)))
+        return Tokens(np.concatenate(a_ids), np.concatenate(b_ids), *np.array(counts, np.int64).T)
+
+
+@dataclass
+class Tokens:
+    """Token ids of several documents, one after the other, and how many each document has."""
+
+    a: np.ndarray
+    b: np.ndarray
+    n_a: np.ndarray
+    n_b: np.ndarray
 
 
 @dataclass
@@ -85,10 +99,9 @@ class Aligned:
     group_doc: np.ndarray
 
 
-def align(a: list[np.ndarray], b: list[np.ndarray], a_sizes: np.ndarray, b_sizes: np.ndarray) -> Aligned:
-    """Links and groups of documents with A ids ``a`` and B ids ``b``, given the bytes of each id."""
-    a_ids, b_ids = np.concatenate(a), np.concatenate(b)
-    a_ends, b_ends = np.cumsum(a_sizes[a_ids]), np.cumsum(b_sizes[b_ids])
+def align(tokens: Tokens, a_sizes: np.ndarray, b_sizes: np.ndarray) -> Aligned:
+    """Links and groups of ``tokens``, given the bytes of each id of A and B."""
+    a_ends, b_ends = np.cumsum(a_sizes[tokens.a]), np.cumsum(b_sizes[tokens.b])
     total = int(a_ends[-1]) if len(a_ends) else 0
     a_here, b_here = np.zeros(total + 1, bool), np.zeros(total + 1, bool)
     a_here[a_ends], b_here[b_ends] = True, True
@@ -96,50 +109,68 @@ def align(a: list[np.ndarray], b: list[np.ndarray], a_sizes: np.ndarray, b_sizes
     a_here, b_here = a_here[ends], b_here[ends]
     a_at, b_at = np.cumsum(a_here), np.cumsum(b_here)  # tokens that end up to here
     a_in, b_in = a_at - a_here, b_at - b_here  # the tokens that the stretch lies in
-    doc = np.repeat(np.arange(len(a)), [len(ids) for ids in a])[a_in] if total else np.zeros(0, np.int64)
+    doc = np.repeat(np.arange(len(tokens.n_a)), tokens.n_a)[a_in]
     both = a_here & b_here
-    return Aligned(doc, a_ids[a_in], b_ids[b_in], a_at[both], b_at[both], doc[both])
+    return Aligned(doc, tokens.a[a_in], tokens.b[b_in], a_at[both], b_at[both], doc[both])
 
 
-def write_groups(a: list[np.ndarray], b: list[np.ndarray], found: Aligned) -> list[str]:
+def write_groups(tokens: Tokens, found: Aligned) -> list[str]:
     """Each document's groups as ``a1,a2|b1;a3|b2,b3``: A ids, then B ids, in order."""
-    a_ids, b_ids = np.concatenate(a), np.concatenate(b)
-    a_group = np.searchsorted(found.a_stops, np.arange(len(a_ids)), "right")
-    b_group = np.searchsorted(found.b_stops, np.arange(len(b_ids)), "right")
-    b_before = np.concatenate([[0], found.b_stops])
-    ids, marks = np.empty(len(a_ids) + len(b_ids), np.int64), np.empty(len(a_ids) + len(b_ids), np.int64)
-    a_place = np.arange(len(a_ids)) + b_before[a_group]
-    b_place = np.arange(len(b_ids)) + found.a_stops[b_group]
-    ids[a_place], ids[b_place], marks[:] = a_ids, b_ids, 0
-    marks[a_place[found.a_stops - 1]], marks[b_place[found.b_stops - 1]] = 1, 2
-    used, at = np.unique(ids * 3 + marks, return_inverse=True)
+    a_group = np.searchsorted(found.a_stops, np.arange(len(tokens.a)), "right")
+    b_group = np.searchsorted(found.b_stops, np.arange(len(tokens.b)), "right")
+    a_place = np.arange(len(tokens.a)) + np.concatenate([[0], found.b_stops])[a_group]
+    b_place = np.arange(len(tokens.b)) + found.a_stops[b_group]
+    ids = np.empty(len(tokens.a) + len(tokens.b), np.int64)
+    ids[a_place], ids[b_place] = 3 * tokens.a.astype(np.int64), 3 * tokens.b.astype(np.int64)
+    ids[a_place[found.a_stops - 1]] += 1  # the mark that follows an id: a comma, a bar or a semicolon
+    ids[b_place[found.b_stops - 1]] += 2
+    used, at = np.unique(ids, return_inverse=True)
     names = np.array([f"{i // 3}{',|;'[i % 3]}" for i in used.tolist()], object)[at]
-    stops = np.cumsum([len(x) + len(y) for x, y in zip(a, b)])
-    return ["".join(names[start:stop].tolist())[:-1] for start, stop in zip([0, *stops[:-1]], stops)]
+    stops = np.cumsum(tokens.n_a + tokens.n_b).tolist()
+    return ["".join(names[start:stop].tolist())[:-1] for start, stop in zip([0, *stops], stops)]
 
 
-def slices(batches: Iterator[pd.DataFrame], size: str) -> Iterator[pd.DataFrame]:
-    """``batches`` cut where the column ``size`` sums to about ``SLICE_BYTES``, so that memory stays bounded."""
+def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """``batches`` cut after about ``SLICE_BYTES`` of the texts or ids in ``column``, so that little is worked on at a time."""
     for batch in batches:
-        part = (batch[size].cumsum() - batch[size]) // SLICE_BYTES
-        for _, rows in batch.groupby(part, sort=False):
-            yield rows
+        values = batch.column(column)
+        width, length = (4, pc.list_value_length) if pa.types.is_list(values.type) else (1, pc.binary_length)
+        sizes = width * length(values).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)] if len(part) else [0]
+        for start, stop in zip(starts, starts[1:]):
+            yield batch.slice(start, stop - start)
+
+
+def arrow_batch(columns: dict) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, (list, np.ndarray)) else c for c in columns.values()], list(columns))
 
 
 def tokenize(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: bytes) -> DataFrame:
     """``(doc_id, a_ids, b_ids)`` of each document's whole text."""
     files = docs.sparkSession.sparkContext.broadcast((byte_vocabulary, piece_vocabulary))
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def lists(ids: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32()), pa.array(ids, pa.int32()))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = Tokenizers(*files.value)
-        for rows in slices(batches, "size"):
-            ids = tokenizers.encode(rows["text"].tolist())
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "a_ids": [a for a, _ in ids], "b_ids": [b for _, b in ids]})
+        for rows in slices(batches, "text"):
+            found = tokenizers.encode(rows.column("text").to_pylist())
+            yield arrow_batch({"doc_id": rows.column("doc_id"), "a_ids": lists(found.a, found.n_a), "b_ids": lists(found.b, found.n_b)})
+
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type(docs)}, a_ids array<int>, b_ids array<int>")
 
-    texts = docs.select(F.col("doc_id").cast("string").alias("doc_id"), "text",
-                        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
-    encoded = texts.mapInPandas(encode, "doc_id string, a_ids array<int>, b_ids array<int>")
-    return encoded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+
+def id_type(docs: DataFrame) -> str:
+    return docs.schema["doc_id"].dataType.simpleString()
+
+
+def stored_tokens(rows: pa.RecordBatch) -> Tokens:
+    """The tokens in rows of :func:`tokenize`."""
+    a, b = rows.column("a_ids"), rows.column("b_ids")
+    return Tokens(*(ids.flatten().to_numpy() for ids in (a, b)),
+                  *(pc.list_value_length(ids).to_numpy().astype(np.int64) for ids in (a, b)))
 
 
 def add_up(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,29 +183,27 @@ def linked_pairs(tokens: DataFrame, a_sizes: np.ndarray, b_sizes: np.ndarray) ->
     """``(pair, n)``: documents that link each id pair, partly summed. A pair is A id times B ids plus B id."""
     n_b, n_pairs = len(b_sizes), len(a_sizes) * len(b_sizes)
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        waiting: list[np.ndarray] = []
-        for rows in slices(batches, "size"):
-            found = align(list(rows["a_ids"]), list(rows["b_ids"]), a_sizes, b_sizes)
+        waiting = [pairs]
+
+        def merge() -> tuple[np.ndarray, np.ndarray]:
+            new = np.concatenate(waiting)
+            del waiting[1:]
+            return add_up(np.concatenate([pairs, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
+
+        for rows in slices(batches, "a_ids"):
+            found = align(stored_tokens(rows), a_sizes, b_sizes)
             waiting.append(np.unique(found.doc * n_pairs + found.a * np.int64(n_b) + found.b) % n_pairs)
             if sum(map(len, waiting)) > HELD_PAIRS:
-                new = np.concatenate(waiting)
-                pairs, counts = add_up(np.concatenate([pairs, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
-                waiting = []
+                pairs, counts = merge()
                 if len(pairs) > HELD_PAIRS:
-                    yield pd.DataFrame({"pair": pairs, "n": counts})
+                    yield arrow_batch({"pair": pairs, "n": counts})
                     pairs, counts = pairs[:0], counts[:0]
-        new = np.concatenate([np.zeros(0, np.int64), *waiting])
-        pairs, counts = add_up(np.concatenate([pairs, new]), np.concatenate([counts, np.ones(len(new), np.int64)]))
-        yield pd.DataFrame({"pair": pairs, "n": counts})
-
-    return sized(tokens).mapInPandas(count, "pair long, n long")
+        pairs, counts = merge()
+        yield arrow_batch({"pair": pairs, "n": counts})
 
-
-def sized(tokens: DataFrame) -> DataFrame:
-    """Token rows with ``size``, about the bytes of their text."""
-    return tokens.withColumn("size", 4 * F.size("a_ids").cast("long"))
+    return tokens.mapInArrow(count, "pair long, n long")
 
 
 @dataclass
@@ -264,22 +293,21 @@ def align_documents(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: byt
     linked = materialize(linked_pairs(tokens, a_sizes, b_sizes), run_dir(spark, "linked-pairs"))
     shared = spark.sparkContext.broadcast(count_pairs(linked, len(a_sizes), len(b_sizes)))
 
-    def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in slices(batches, "size"):
-            a, b, known = list(rows["a_ids"]), list(rows["b_ids"]), shared.value
-            found = align(a, b, a_sizes, b_sizes)
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, "a_ids"):
+            ids, known = stored_tokens(rows), shared.value
+            found = align(ids, a_sizes, b_sizes)
             counts = known.look_up(found.a * np.int64(len(b_sizes)) + found.b)
             best = counts == known.highest[found.a]
-            stops = np.searchsorted(found.doc, np.arange(len(a)), "right")
+            stops = np.searchsorted(found.doc, np.arange(len(rows)), "right")
             per_doc = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], stops])])
-            yield pd.DataFrame({
-                "doc_id": rows["doc_id"], "n_a": list(map(len, a)), "n_b": list(map(len, b)),
-                "n_groups": np.bincount(found.group_doc, minlength=len(a)), "n_links": per_doc(np.ones(len(counts), np.int64)),
-                "n_best": per_doc(best.astype(np.int64)), "count_sum": per_doc(counts), "groups": write_groups(a, b, found)})
-
-    aligned = sized(tokens.withColumn("doc_id", F.col("doc_id").cast("string"))).mapInPandas(
-        report, "doc_id string, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
-    return aligned.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+            yield arrow_batch({
+                "doc_id": rows.column("doc_id"), "n_a": ids.n_a, "n_b": ids.n_b,
+                "n_groups": np.bincount(found.group_doc, minlength=len(rows)), "n_links": np.diff(stops, prepend=0),
+                "n_best": per_doc(best.astype(np.int64)), "count_sum": per_doc(counts), "groups": write_groups(ids, found)})
+
+    return tokens.mapInArrow(report, f"doc_id {id_type(docs)}, n_a long, n_b long, n_groups long, n_links long, n_best long, "
+                                     "count_sum long, groups string")
 
 
 def read_vocabularies(folder: str) -> tuple[str, bytes]:
