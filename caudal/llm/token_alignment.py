@@ -26,13 +26,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caudal.config import materialize, run_dir
+from caudal.llm.batches import arrow_batch, slices
 from caudal.llm.perfect_hash import PerfectHash, build
 from caudal.sources.tables import read_table
 
 BYTE_VOCABULARY, PIECE_VOCABULARY = "byte_bpe_50k.json", "piece_bpe_32k.model"
 # How byte-level vocabularies of this kind split a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-SLICE_BYTES = 1 << 20  # text that is aligned at a time, or one longer document
 HELD_PAIRS = 1 << 19  # pairs a task holds before it hands their counts on
 SECTION = 1 << 16  # numbers in one stored part of a count vector
 FAN_IN = 16  # vectors that are summed at a time
@@ -130,22 +130,6 @@ def write_groups(tokens: Tokens, found: Aligned) -> list[str]:
     return ["".join(names[start:stop].tolist())[:-1] for start, stop in zip([0, *stops], stops)]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """``batches`` cut after about ``SLICE_BYTES`` of the texts or ids in ``column``, so that little is worked on at a time."""
-    for batch in batches:
-        values = batch.column(column)
-        width, length = (4, pc.list_value_length) if pa.types.is_list(values.type) else (1, pc.binary_length)
-        sizes = width * length(values).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        part = (np.cumsum(sizes) - sizes) // SLICE_BYTES
-        starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)] if len(part) else [0]
-        for start, stop in zip(starts, starts[1:]):
-            yield batch.slice(start, stop - start)
-
-
-def arrow_batch(columns: dict) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) if isinstance(c, (list, np.ndarray)) else c for c in columns.values()], list(columns))
-
-
 def tokenize(docs: DataFrame, byte_vocabulary: str, piece_vocabulary: bytes) -> DataFrame:
     """``(doc_id, a_ids, b_ids)`` of each document's whole text."""
     files = docs.sparkSession.sparkContext.broadcast((byte_vocabulary, piece_vocabulary))

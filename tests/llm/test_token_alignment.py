@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from caudal.llm import perfect_hash, token_alignment
+from caudal.llm import batches, perfect_hash, token_alignment
 from caudal.llm.token_alignment import Tokenizers, align_documents, byte_characters, read_vocabularies
 
 TEXTS = [
@@ -62,7 +62,7 @@ def _brute(files, texts):
 
 
 def test_alignment_equals_all_overlapping_pairs(spark, files, monkeypatch):
-    monkeypatch.setattr(token_alignment, "SLICE_BYTES", 60)
+    monkeypatch.setattr(batches, "SLICE_BYTES", 60)
     monkeypatch.setattr(token_alignment, "HELD_PAIRS", 20)
     monkeypatch.setattr(token_alignment, "SECTION", 64)
     monkeypatch.setattr(token_alignment, "FAN_IN", 2)
