@@ -3,7 +3,7 @@
 A document is a row with an id and an array of terms. Term weights are kept
 as ``(id, term, ...)`` rows rather than dense vectors: a document only costs
 the terms it holds, and joins on ``term`` let Spark distribute the work by
-term (AQE splits the partitions of very common terms).
+term (very common terms are spread over tasks).
 
 Weighting follows the smoothed inverse document frequency
 ``idf = ln((m + 1) / (d + 1))`` where ``m`` counts every document, those
@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caudal.config import materialize, run_dir
+from caudal.operators.joins import small_side_join
 
 HASH_BUCKETS = 1 << 20
 
@@ -50,15 +51,17 @@ def document_frequencies(tf: DataFrame, m: Column, min_doc_freq: int = 2) -> Dat
         F.when(F.col("doc_freq") >= min_doc_freq, idf).otherwise(F.lit(0.0)).alias("idf_min_df"))
 
 
-def stored_frequencies(tf: DataFrame) -> DataFrame:
-    """``(term, _d)``: documents per term, written once.
+def counted_terms(tf: DataFrame) -> DataFrame:
+    """``tf`` with ``_d``, the documents that hold each term.
 
-    Read back, the table leaves both sides of the join on ``term`` as plain
-    exchanges, so Spark can split the partition of a term that most documents
-    hold; an aggregate between exchange and join would forbid that.
+    The counts are written once, so that the texts are read and split once; the
+    documents per term come from that table. If the vocabulary is small it is
+    broadcast, else the counts of terms that most documents hold are spread.
     """
-    freq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("_d"))
-    return materialize(freq, run_dir(tf.sparkSession, "document_frequencies"))
+    out = run_dir(tf.sparkSession, "term_counts")
+    counts = materialize(tf, f"{out}/counts")
+    freq = materialize(counts.groupBy("term").agg(F.count(F.lit(1)).alias("_d")), f"{out}/documents")
+    return small_side_join(counts, freq, ["term"], [c for c in tf.columns if c not in ("term", "tf")])
 
 
 def tfidf(tf: DataFrame, m: Column, min_doc_freq: int | None = 2,
@@ -67,18 +70,16 @@ def tfidf(tf: DataFrame, m: Column, min_doc_freq: int | None = 2,
 
     ``min_doc_freq=None`` gives the plain weight.
     """
-    freq = stored_frequencies(tf)
     w = F.col("tf") * idf_column(m, F.col("_d"))
     if min_doc_freq is not None:
         w = F.when(F.col("_d") >= min_doc_freq, w).otherwise(F.lit(0.0))
-    return tf.join(freq, "term").withColumn(weight, w).drop("_d")
+    return counted_terms(tf).withColumn(weight, w).drop("_d")
 
 
 def tfidf_both(tf: DataFrame, m: Column, min_doc_freq: int = 2) -> DataFrame:
     """Add ``weight`` (plain) and ``weight_min_df`` from one document-frequency join."""
-    freq = stored_frequencies(tf)
     plain = F.col("tf") * idf_column(m, F.col("_d"))
-    return (tf.join(freq, "term").withColumn("weight", plain)
+    return (counted_terms(tf).withColumn("weight", plain)
             .withColumn("weight_min_df",
                         F.when(F.col("_d") >= min_doc_freq, F.col("weight")).otherwise(F.lit(0.0)))
             .drop("_d"))

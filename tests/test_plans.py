@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from caudal.operators import terms
 from caudal.plans import popularity_jobs, recommend_jobs, text_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
@@ -39,3 +40,12 @@ def test_recommender_plan_has_no_python_and_no_pairs(spark, sf001):
 def test_head_side_is_broadcast_when_small(spark, sf001):
     plan = _plan(recommend_jobs.recommend_long_tail_given_clusters(spark, sf001))
     assert "BroadcastHashJoin" in plan
+
+
+def test_texts_are_split_into_terms_once(spark, sf001, monkeypatch):
+    plans = []
+    write = terms.materialize
+    monkeypatch.setattr(terms, "materialize", lambda df, path: plans.append(_plan(df)) or write(df, path))
+    plans.append(_plan(text_jobs.description_tfidf(spark, sf001)))
+    assert len(plans) == 3
+    assert sum(plan.count("Generate explode") for plan in plans) == 1 or sum("Generate" in plan for plan in plans) == 1
