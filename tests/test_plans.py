@@ -48,4 +48,4 @@ def test_texts_are_split_into_terms_once(spark, sf001, monkeypatch):
     monkeypatch.setattr(terms, "materialize", lambda df, path: plans.append(_plan(df)) or write(df, path))
     plans.append(_plan(text_jobs.description_tfidf(spark, sf001)))
     assert len(plans) == 3
-    assert sum(plan.count("Generate explode") for plan in plans) == 1 or sum("Generate" in plan for plan in plans) == 1
+    assert ["Generate" in plan for plan in plans] == [True, False, False]

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from caudal.operators import popularity
@@ -33,6 +34,55 @@ def test_profile_stream_equals_batch_over_split_arrivals(spark, sf001, scratch):
     assert all(abs(g[2] - w[2]) < 1e-9 for g, w in zip(got, want))
 
 
+def test_compacted_profiles_are_read_once_per_item(spark, scratch, monkeypatch):
+    rng = random.Random(6)
+    src, table = f"{scratch}/src", f"{scratch}/out"
+    rows = [[(f"u{rng.randrange(9)}", f"i{rng.randrange(12)}", float(rng.randint(1, 5)), None) for _ in range(30)] for _ in range(7)]
+
+    def arrive(i: int) -> None:
+        spark.createDataFrame(rows[i], tables.RATINGS_SCHEMA).coalesce(1).write.parquet(f"{src}/{i}")
+
+    def run() -> None:
+        profiles.start_profile_stream(spark, f"{src}/*/*.parquet", f"{scratch}/ck", table, max_files_per_trigger=1,
+                                      compact_every=2).awaitTermination()
+
+    def check(n: int) -> None:
+        stars = {}
+        for _, item, rating, _ in [r for part in rows[:n] for r in part]:
+            stars.setdefault(item, []).append(rating)
+        got = {r.item_id: (r.n_ratings, r.sum_rating) for r in profiles.latest_sums(spark, table).collect()}
+        assert got == {item: (len(s), sum(s)) for item, s in stars.items()}
+
+    for i in range(4):
+        arrive(i)
+    run()
+    check(4)
+    assert profiles.latest_rows(spark, table).count() == 12
+
+    arrive(4)
+    run()
+    assert profiles.latest_rows(spark, table).count() > 12
+
+    def stop(df, folder, batch_id):
+        df.write.parquet(f"{folder}/batch={batch_id}/attempt=stopped")
+        raise RuntimeError("stopped before the commit")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(profiles, "write_batch", stop)
+        profiles.compact_profiles(spark, table)
+    check(5)
+    profiles.compact_profiles(spark, table)
+    check(5)
+    assert profiles.latest_rows(spark, table).count() == 12
+    arrive(5)
+    arrive(6)
+    run()
+    check(7)
+    profiles.compact_profiles(spark, table)
+    check(7)
+    assert profiles.latest_rows(spark, table).count() == 12
+
+
 def test_ingest_stream_restart_repeats_no_file(spark, sf001, scratch):
     lines = tables.read_table(spark, sf001, "rating_lines")
     files = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
