@@ -12,10 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caudal.llm.batches import arrow_batch, slices
 from caudal.sources.tables import read_table
 
 FEATURES = 1 << 16
@@ -110,12 +111,13 @@ def score(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:
     kept = [c for c in docs.columns if c != "score"]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # of fixed size
 
-    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(score=[shared.value.score(t) for t in batch[text]])
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in slices(batches, text):
+            yield arrow_batch({**dict(zip(rows.schema.names, rows.columns)),
+                               "score": [shared.value.score(t) for t in rows.column(text).to_pylist()]})
 
     schema = docs.select(*kept, F.lit(0.0).alias("score")).schema
-    return docs.select(*kept).mapInPandas(add, schema)
+    return docs.select(*kept).mapInArrow(add, schema)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:

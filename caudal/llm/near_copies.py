@@ -144,9 +144,10 @@ def candidates(docs: DataFrame, table: np.ndarray) -> DataFrame:
             yield pd.DataFrame(rows, columns=["n_shingles", "node", "members", "bands"]).assign(
                 doc_id=batch["doc_id"].values, text_hash=batch["text_hash"].values)
 
-    schema = "n_shingles long, node binary, members array<long>, bands array<struct<wanted:int,cells:array<long>>>, doc_id long, text_hash long"
-    return (docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
-            .mapInPandas(find, schema).withColumn("row", F.monotonically_increasing_id()))
+    schema = "n_shingles long, node binary, members array<long>, bands array<struct<wanted:int,cells:array<long>>>, doc_id string, text_hash long"
+    # As text, an id beside null ones is not rounded.
+    return (docs.select(F.col("doc_id").cast("long").cast("string"), "text", F.xxhash64("text").alias("text_hash"))
+            .mapInPandas(find, schema).withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("row", F.monotonically_increasing_id()))
 
 
 def compare(pairs: DataFrame, sets: DataFrame) -> DataFrame:

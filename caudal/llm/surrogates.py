@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from caudal.config import materialize, run_dir
 from caudal.llm.matches import pieces
+from caudal.operators.joins import small_side_join
 from caudal.sources.tables import read_table
 
 KEY_CONF = "spark.caudal.surrogateKey"
 DEFAULT_KEY = "set spark.caudal.surrogateKey to your own secret"
 
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]++)++"
 IP = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 CARD = r"(?<![0-9A-Za-z])(?:[0-9]{4}[ -]?){3}[0-9]{4}(?![0-9A-Za-z])"
 PHONE = (r"(?<![0-9A-Za-z])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}(?![0-9A-Za-z])"
@@ -108,7 +109,6 @@ def candidate(who: Column, attempt: Column, key: str) -> Column:
     octet = lambda i: (F.conv(F.substring(noise, 1 + 4 * i, 4), 16, 10).cast("int") % 254 + 1).cast("string")
     # Later attempts are longer, so names cannot run out.
     size = F.least(attempt + 4, F.lit(60))
-    domain = hashed(key, F.substring_index(value, "@", -1))
     male, cyrillic = value.startswith("m:"), F.substring_index(value, ":", -1).rlike(r"\p{IsCyrillic}")
 
     def given(script: str, of: tuple[str, ...], ending: str, female_ending: str) -> Column:
@@ -118,7 +118,8 @@ def candidate(who: Column, attempt: Column, key: str) -> Column:
         return F.when(attempt == 0, listed).otherwise(F.initcap(made))
 
     return F.concat(kind, F.lit(":"), F.when(
-        kind == "email", F.concat(syllables(noise, size, LATIN), F.lit("@"), syllables(domain, F.lit(5), LATIN), F.lit(".example")))
+        kind == "email", F.concat(syllables(noise, size, LATIN), F.lit("@"), F.substring_index(value, "@", -1)))
+        .when(kind == "domain", F.concat(syllables(noise, size + 1, LATIN), F.lit(".example")))
         .when(kind == "name", F.initcap(F.when(value.rlike(r"\p{IsCyrillic}"), syllables(noise, size, CYRILLIC))
                                         .otherwise(syllables(noise, size, LATIN))))
         .when(kind == "given", F.concat(F.substring_index(value, ":", 2), F.lit(":"), F.when(cyrillic, given("cyrillic", CYRILLIC, "н", "на"))
@@ -168,12 +169,18 @@ def assign_all(entities: DataFrame, key: str) -> DataFrame:
     person = F.col("who").startswith("person:")
     parts = materialize(name_parts(entities.where(person)), run_dir(entities.sparkSession, "name-parts"))
     named = parts.where("part is not null").select(F.col("part").alias("who")).distinct()
-    given = assign(entities.where(~person).unionByName(named), key)
+    email, domain = F.col("who").startswith("email:"), F.concat(F.lit("domain:"), F.substring_index("who", "@", -1))
+    domains = entities.where(email).select(domain.alias("who")).distinct()
+    given = assign(entities.where(~person).unionByName(named).unionByName(domains), key)
+    # An address is a new name at the surrogate of its domain, which all addresses there share.
+    hosts = given.where(F.col("who").startswith("domain:")).select(F.col("who").alias("domain"), F.substring_index("surrogate", ":", -1).alias("host"))
+    addresses = small_side_join(given.where(email).withColumn("domain", domain), hosts, ["domain"], ["who"]).select(
+        "who", F.concat(F.substring_index("surrogate", "@", 1), F.lit("@"), "host").alias("surrogate"))
     new = F.coalesce(F.substring_index("surrogate", ":", -1), "word")
     people = (parts.join(given.withColumnRenamed("who", "part"), "part", "left")
               .groupBy("who").agg(F.sort_array(F.collect_list(F.struct("at", new.alias("new")))).alias("words"))
               .select("who", F.concat(F.lit("person:"), F.array_join("words.new", " ")).alias("surrogate")))
-    return given.unionByName(people)
+    return given.where(~email).unionByName(addresses).unionByName(people)
 
 
 def render(found: Column, surrogate: Column) -> Column:

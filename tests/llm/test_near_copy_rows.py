@@ -22,3 +22,12 @@ def test_texts_with_one_id_are_not_linked_by_it(spark):
     for row in near_copies.linked_rows(docs).collect():
         groups.setdefault(row["group"], []).append(row["doc_id"])
     assert sorted(map(sorted, groups.values())) == [[5, 6], [5, 9]]
+
+
+def test_large_ids_beside_a_null_one(spark):
+    text = " ".join(f"word{i}" for i in range(30))
+    rows = [(2**60 + 1, text), (2**60 + 3, text), (None, "other words")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    linked = near_copies.link_near_copies(docs).collect()
+    assert {(r.doc_id, r.component_id) for r in linked} == {(2**60 + 1, 2**60 + 1), (2**60 + 3, 2**60 + 1), (None, None)}
+    assert {r.doc_id for r in near_copies.keep_one(docs).collect()} == {2**60 + 1, None}

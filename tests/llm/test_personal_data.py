@@ -39,3 +39,16 @@ def test_whole_names_are_replaced(spark):
     assert " van der " in got[5]
     both = replaced(spark, ["Mr Smith and Mrs Jones met Señor García y Señora López"])[0]
     assert re.fullmatch(r"Mr \w+ and Mrs \w+ met Señor \w+ y Señora \w+", both)
+
+
+def test_every_domain_gets_its_own(spark):
+    texts = [f"write to {name}@site-{i}.example.org" for i in range(4_000) for name in ("ann", "bob")]
+    got = [text.split()[-1].split("@") for text in replaced(spark, texts)]
+    assert [a[1] for a in got[::2]] == [b[1] for b in got[1::2]]
+    assert len({domain for _, domain in got}) == 4_000 and len(set(map(tuple, got))) == 8_000
+
+
+def test_a_domain_of_very_many_parts(spark):
+    text = "x@" + "a." * 100_000 + "org"
+    new = replaced(spark, [text, text + " and y@b.org"])
+    assert new[0] != text and new[1].startswith(new[0] + " and ")
