@@ -29,7 +29,7 @@ from caudal.sources.tables import read_table
 
 SPACE = "▁"  # stands for a space inside pieces
 MODEL_FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")  # read on the driver only
-CACHED_WORDS, CACHED_PAIRS, LONGEST_CACHED = 300_000, 500_000, 40
+CACHED_WORDS, CACHED_PAIRS, LONGEST_CACHED = 800_000, 500_000, 40
 HEAD = 3  # characters by which the longest piece that may begin at a place is looked up
 OTHER_CHARACTER = 1e6  # weight of a character that no piece holds
 
