@@ -8,13 +8,18 @@ one of them must be shared. Passages that many texts quote are common cells and
 are seldom looked up. All candidate pairs are then compared exactly.
 
 Groups of near copies are not paired off in full. In each shared cell all texts
-are first compared with one of them; only texts that this leaves in different
-groups are compared with each other.
+are first compared with one of them, the one with the fewest passages of its own:
+in a group of edited copies that is the original. Texts that this leaves in
+different groups are paired only if their bit sketches allow it: members are
+XORed into single bits there, so the Hamming distance of two sketches never
+exceeds the number of members in which the sets differ.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pandas as pd
@@ -23,6 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caudal.config import materialize, run_dir
+from caudal.llm.step_tables import StepTables
 from caudal.operators.joins import small_side_join
 from caudal.sources.tables import read_table
 
@@ -30,6 +36,8 @@ SHINGLE = 5
 PERCENT = 80  # likeness from which two texts are linked
 BAND = 4  # ratio of the largest to the smallest set of a size band
 CELL_BITS = 40  # of a cell's hash that are counted, enough to tell a trillion cells apart
+SKETCH_BITS = 1024  # of a set's bit sketch
+FIRST_ROUNDS = 2  # times that all texts of a cell are compared with one of them; more or fewer give the same groups
 FILTER_BITS = 27  # of the table that marks shared cells: 16 MB, whatever the corpus
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -88,6 +96,12 @@ def sketches(members: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def bit_sketch(members: np.ndarray) -> np.ndarray:
+    """Parity of the members that fall on each of ``SKETCH_BITS`` bits."""
+    parity = np.bincount((members % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.int64)
+
+
 def empty_cells(filled: np.ndarray, size: int) -> np.ndarray:
     """Cells without members, needed only if too few others are filled; they are the same for all sets."""
     return mixed(np.setdiff1d(np.arange(size, dtype=np.uint64), filled))
@@ -118,7 +132,9 @@ def marked(cells: np.ndarray, table: np.ndarray) -> np.ndarray:
 
 
 def candidates(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """One row per text: ``n_shingles`` and, if it may have a partner, its set and the cells to look up.
+    """One row per text: ``n_shingles`` and, if it may have a partner, its set, its bit sketch and the cells to look up.
+
+    ``own`` counts the cells that no other text has, in thousandths.
 
     ``row`` numbers the rows; it is fixed once they are written. Ids need not be
     unique, so ``text_hash`` tells different texts of one id apart.
@@ -133,18 +149,20 @@ def candidates(docs: DataFrame, table: np.ndarray) -> DataFrame:
             rows = []
             for text in batch["text"]:
                 members = shingles(text)
-                bands = []
+                bands, own = [], 0
                 for cells in sketches(members) if len(members) else ():
                     common = cells[marked(cells, shared.value)]
                     wanted = most_different(len(members)) + 1 - (len(cells) - len(common))
+                    own = 1000 - 1000 * len(common) // len(cells)
                     if wanted > 0:
                         bands.append({"wanted": wanted, "cells": common.view(np.int64)})
                 key = np.array([np.bitwise_xor.reduce(mixed(members)), members.sum()], np.uint64).tobytes() if bands else None
-                rows.append((len(members), key, members.view(np.int64) if bands else None, bands or None))
-            yield pd.DataFrame(rows, columns=["n_shingles", "node", "members", "bands"]).assign(
+                rows.append((len(members), key, own, *((members.view(np.int64), bit_sketch(members), bands) if bands else (None,) * 3)))
+            yield pd.DataFrame(rows, columns=["n_shingles", "node", "own", "members", "sketch", "bands"]).assign(
                 doc_id=batch["doc_id"].values, text_hash=batch["text_hash"].values)
 
-    schema = "n_shingles long, node binary, members array<long>, bands array<struct<wanted:int,cells:array<long>>>, doc_id string, text_hash long"
+    schema = ("n_shingles long, node binary, own int, members array<long>, sketch array<long>, "
+              "bands array<struct<wanted:int,cells:array<long>>>, doc_id string, text_hash long")
     # As text, an id beside null ones is not rounded.
     return (docs.select(F.col("doc_id").cast("long").cast("string"), "text", F.xxhash64("text").alias("text_hash"))
             .mapInPandas(find, schema).withColumn("doc_id", F.col("doc_id").cast("long")).withColumn("row", F.monotonically_increasing_id()))
@@ -163,63 +181,89 @@ def sizes_alike(a: str, b: str) -> Column:
     return F.least(a, b) * 100 >= PERCENT * F.greatest(a, b)
 
 
-def components(nodes: DataFrame, links: DataFrame, job: str) -> DataFrame:
+def sketches_alike(a: str, b: str, n_a: str, n_b: str) -> Column:
+    """Whether sets with these bit sketches and sizes can be alike: such sets differ in a ninth of their members at most."""
+    words = (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64))
+    return reduce(add, words) * (100 + PERCENT) <= (F.col(n_a) + F.col(n_b)) * (100 - PERCENT)
+
+
+def first_pairs(cells: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of each cell's text with the fewest cells of its own (``a``) and the cell's other texts (``b``)."""
+    first = cells.groupBy("cell").agg(F.min(F.struct("own", "node", "n")).alias("first")).select(
+        "cell", F.col("first.node").alias("a"), F.col("first.n").alias("n_a"))
+    pairs = (cells.join(first, "cell").where("node <> a").where(sizes_alike("n", "n_a"))
+             .select("a", "n_a", F.col("node").alias("b"), F.col("n").alias("n_b")).distinct())
+    of = lambda side: sets.select(F.col("node").alias(side), F.col("sketch").alias(f"sketch_{side}"))
+    return (pairs.join(of("a"), "a").join(of("b"), "b")
+            .where(sketches_alike("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b"))
+
+
+def remaining_pairs(placed: DataFrame, sets: DataFrame, tables: StepTables) -> DataFrame:
+    """Pairs of texts that share a cell, stand in different ``group``s and can be alike by size and sketch.
+
+    Of two such texts, one at least is outside the cell's most frequent group. So
+    only those texts look for partners, and a large group is not paired with itself.
+    """
+    main = placed.groupBy("cell", "group").agg(F.count(F.lit(1)).alias("texts")).groupBy("cell").agg(
+        F.max(F.struct("texts", "group"))["group"].alias("main"), F.count(F.lit(1)).alias("groups")).where("groups > 1").drop("groups")
+    still = placed.join(main, "cell").join(sets.select("node", "sketch"), "node")
+    still = tables.write(still.select("cell", "node", "n", "group", "sketch", (F.col("group") == F.col("main")).alias("in_main")), "remaining")
+    side = lambda rows, name: rows.select("cell", F.col("node").alias(name), *(
+        F.col(c).alias(f"{c}_{name}") for c in ("n", "group", "sketch", "in_main")))
+    return (side(still.where("not in_main"), "a").join(side(still, "b"), "cell")
+            .where("group_a <> group_b and (in_main_b or a < b)").where(sizes_alike("n_a", "n_b"))
+            .where(sketches_alike("sketch_a", "sketch_b", "n_a", "n_b")).select("a", "b").distinct())
+
+
+def components(nodes: DataFrame, links: DataFrame, tables: StepTables) -> DataFrame:
     """``node`` and ``group``, the smallest start ``group`` among all nodes it is linked with, directly or not."""
-    spark = nodes.sparkSession
-    both = materialize(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), run_dir(spark, f"{job}-links"))
+    both = tables.write(links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b"))), "links")
     current = nodes
     while True:
         heard = (both.join(current, both["a"] == current["node"]).groupBy("b").agg(F.min("group").alias("heard")))
         # A group that hears of a smaller one moves there as a whole, so long chains close fast.
         moves = (current.join(heard, current["node"] == heard["b"]).where("heard < group")
                  .groupBy(F.col("group").alias("old")).agg(F.min("heard").alias("new")))
-        moves = materialize(moves, run_dir(spark, f"{job}-moves"))
+        moves = tables.write(moves, "moves")
         if moves.isEmpty():
             return current
         moved = current.join(moves, current["group"] == moves["old"], "left")
-        current = materialize(moved.select("node", F.coalesce("new", "group").alias("group")), run_dir(spark, f"{job}-groups"))
+        current = tables.write(moved.select("node", F.coalesce("new", "group").alias("group")), "groups")
 
 
-def linked_rows(docs: DataFrame) -> DataFrame:
+def linked_rows(docs: DataFrame, tables: StepTables | None = None) -> DataFrame:
     """``doc_id``, ``text_hash``, ``n_shingles``, ``group`` and ``smallest`` of every row of ``docs``.
 
     Linked rows share a ``group``, whatever their ids; ``smallest`` is the smallest
-    ``doc_id`` in it. Both are null for texts that cannot have a partner.
+    ``doc_id`` in it. Both are null for texts that cannot have a partner. The
+    result reads from ``tables``.
     """
-    spark = docs.sparkSession
-    found = materialize(candidates(docs, shared_cells(docs)), run_dir(spark, "near-copy-candidates"))
+    tables = tables or StepTables(docs.sparkSession, "near-copy-steps")
+    found = tables.write(candidates(docs, shared_cells(docs)), "candidates")
     maybe = found.where("node is not null")
     # Texts with equal sets are one node; its first row stands for it.
-    named = materialize(maybe.groupBy("node").agg(F.min("row").alias("group"), F.min("doc_id").alias("smallest")),
-                        run_dir(spark, "near-copy-nodes"))
+    named = tables.write(maybe.groupBy("node").agg(F.min("row").alias("group"), F.min("doc_id").alias("smallest")), "nodes")
     nodes = named.select("node", "group")
-    looked_up = (maybe.select("node", F.col("n_shingles").alias("n"), F.posexplode("bands").alias("band", "at"))
-                 .select("node", "n", "band", "at.wanted", F.explode("at.cells").alias("cell")).distinct())
-    looked_up = materialize(looked_up, run_dir(spark, "near-copy-lookups"))
+    looked_up = (maybe.select("node", F.col("n_shingles").alias("n"), "own", F.posexplode("bands").alias("band", "at"))
+                 .select("node", "n", "own", "band", "at.wanted", F.explode("at.cells").alias("cell")).distinct())
+    looked_up = tables.write(looked_up, "lookups")
     counts = looked_up.groupBy("cell").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     rarest = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.coalesce("texts", F.lit(1)), "cell"))
     cells = (looked_up.join(counts, "cell", "left").withColumn("nth", rarest)
-             .where("nth <= wanted and texts > 1").select("node", "n", "cell"))
-    cells = materialize(cells, run_dir(spark, "near-copy-cells"))
-    sets = (maybe.select("node", "row", "members").join(cells.select("node").distinct(), "node")
-            .join(nodes, "node").where(F.col("row") == F.col("group")).select("node", "members"))
-    sets = materialize(sets, run_dir(spark, "near-copy-sets"))
-
-    first = cells.groupBy("cell").agg(F.min(F.struct("node", "n")).alias("first")).select(
-        "cell", F.col("first.node").alias("a"), F.col("first.n").alias("n_a"))
-    stars = (cells.join(first, "cell").where("node > a").where(sizes_alike("n", "n_a"))
-             .select("a", F.col("node").alias("b")).distinct())
-    stars = materialize(stars, run_dir(spark, "near-copy-stars"))
-    groups = components(nodes, compare(stars, sets), "near-copy-first")
-
-    placed = materialize(cells.join(groups, "node"), run_dir(spark, "near-copy-placed"))
-    mixed_cells = placed.groupBy("cell").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high").select("cell")
-    still = placed.join(mixed_cells, "cell")
-    other = still.select("cell", F.col("node").alias("b"), F.col("group").alias("group_b"), F.col("n").alias("n_b"))
-    rest = (still.withColumnRenamed("node", "a").join(other, "cell").where("a < b and group <> group_b").where(sizes_alike("n", "n_b"))
-            .select("a", "b").distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    groups = components(groups, compare(rest, sets), "near-copy-rest")
+             .where("nth <= wanted and texts > 1").select("node", "n", "own", "cell"))
+    cells = tables.write(cells, "cells")
+    sets = (maybe.select("node", "row", "members", "sketch").join(cells.select("node").distinct(), "node")
+            .join(nodes, "node").where(F.col("row") == F.col("group")).select("node", "members", "sketch"))
+    sets = tables.write(sets, "sets")
+
+    groups, left = nodes, cells
+    for _ in range(FIRST_ROUNDS):
+        groups = components(groups, compare(first_pairs(left, sets), sets), tables)
+        placed = tables.write(cells.join(groups, "node"), "placed")
+        # The next round is for texts outside the group of their cell's first text.
+        done = placed.groupBy("cell").agg(F.min(F.struct("own", "node", "group"))["group"].alias("done"))
+        left = placed.join(done, "cell").where("group <> done").select(*cells.columns)
+    groups = components(groups, compare(remaining_pairs(placed, sets, tables), sets), tables)
     smallest = groups.join(named.select("node", "smallest"), "node").groupBy("group").agg(F.min("smallest").alias("smallest"))
     groups = small_side_join(groups, smallest, ["group"], ["node"])
     return (found.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left")
@@ -249,8 +293,10 @@ def keep_one(docs: DataFrame) -> DataFrame:
     Blank texts are copies of nothing and all stay.
     """
     spark = docs.sparkSession
-    linked = materialize(linked_rows(docs).where("group is not null").select(
+    tables = StepTables(spark, "near-copy-steps")
+    linked = materialize(linked_rows(docs, tables).where("group is not null").select(
         "group", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_hash").alias("key")), run_dir(spark, "near-copies"))
+    tables.remove()
     first = linked.groupBy("group").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("rows")).where("rows > 1").drop("rows")
     keys = small_side_join(linked, first, ["group"], ["key"]).groupBy("key", "first").agg(F.count(F.lit(1)).alias("rows"))
     keys = materialize(keys.select("key.*", (F.col("key") == F.col("first")).alias("stays"), "rows").where("not stays or rows > 1"),
