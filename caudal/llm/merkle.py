@@ -15,15 +15,14 @@ from difflib import SequenceMatcher
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from caudal.config import materialize, run_dir
 from caudal.sources.tables import read_table
 
 SHORT_TEXT = 512  # characters below which passages are also cut finer
 PASSAGE, SHORT_PASSAGE = 32, 8  # characters of a passage, on average; one divides the other, so fine cuts include all others
+LONGEST = 64  # characters of a passage at most: where a phrase repeats, its characters may never ask for a cut
 ROOT = 33  # characters of a fingerprint before its first section
 PARAGRAPH = 16  # characters of a paragraph's hash
 
@@ -34,6 +33,7 @@ def passage_codes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]
     """32-bit codes of a text's passages and the character at which each begins.
 
     Cuts depend on four neighbouring characters, and every line starts anew. A
+    passage of ``LONGEST`` characters ends in any case. A
     short text has fine passages; the third value says which of them begin a
     passage of the usual length, whose code is the sum of theirs.
     """
@@ -47,6 +47,9 @@ def passage_codes(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray | None]
     window *= np.uint64(0xBF58476D1CE4E5B9)
     window ^= window >> np.uint64(32)
     ends = usual = (window % np.uint64(PASSAGE) == 0) | (chars == 10)
+    begins = np.concatenate(([0], np.flatnonzero(usual) + 1, [len(chars)]))
+    for i in np.flatnonzero(np.diff(begins) > LONGEST):
+        usual[begins[i] + LONGEST - 1:begins[i + 1]:LONGEST] = True
     short = len(chars) < SHORT_TEXT
     if short:
         ends = usual | (window % np.uint64(SHORT_PASSAGE) == 0)
@@ -159,13 +162,21 @@ def compared(doc_id, text: str, following: str, own=None, other=None) -> tuple:
             near(codes, changed_codes, mark == changed_mark), near(codes, next_codes, mark == next_mark))
 
 
-def shared_start(a: str, b: str) -> int:
-    """How many characters two strings have in common from their start."""
-    low, high = 0, min(len(a), len(b))
-    while low < high:
-        middle = (low + high + 1) // 2
-        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
-    return low
+def ranges(docs: DataFrame, parts: int) -> DataFrame:
+    """``docs`` with ``part``, the range of ids that a row belongs to, and ``closing`` rows.
+
+    Each range also gets the first row of the next one, marked as ``closing``; the last range gets that of the first.
+    """
+    shares = [i / parts for i in range(1, parts)] or [0.0]
+    bounds = docs.agg(F.percentile_approx("doc_id", shares)).first()[0] or []  # one id per range
+    before = F.filter(F.array(*map(F.lit, bounds)).cast("array<bigint>"), lambda bound: bound <= F.col("doc_id"))
+    rows = docs.withColumn("part", F.least(F.size(before), F.lit(parts - 1)))
+    lowest = [row[0] for row in rows.groupBy("part").agg(F.min("doc_id")).select("min(doc_id)").collect()]
+    first = (rows.where(F.col("doc_id").isin([i for i in lowest if i is not None]) | F.col("doc_id").isNull())
+             .groupBy("part").agg(F.min(F.struct("doc_id", "text")).alias("first")))
+    previous = F.coalesce(F.lag("part").over(Window.orderBy("part")), F.max("part").over(Window.partitionBy()))
+    closing = first.select("first.*", previous.alias("part"), F.lit(True).alias("closing"))  # one row per range
+    return rows.withColumn("closing", F.lit(False)).unionByName(closing)
 
 
 def compare_neighbours(docs: DataFrame) -> DataFrame:
@@ -173,51 +184,28 @@ def compare_neighbours(docs: DataFrame) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; null texts count as empty. The next
     document is the next by ``doc_id`` (nulls first, equal ids by text), after the
-    last one the first. Texts are range-partitioned once; what a partition's last
-    document needs from the next partition is settled afterwards, for one
-    document per partition. An empty table gives an empty one.
+    last one the first. Texts are shuffled once, by ranges of ids that each hold
+    the document after their last one too. An empty table gives an empty one.
     """
-    spark = docs.sparkSession
-    ordered = (docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
-               .repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), "doc_id")
-               .sortWithinPartitions("doc_id", "text"))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # As text, an id beside null ones is not rounded.
+    ordered = (ranges(docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text")), parts)
+               .repartitionById(parts, F.col("part")).sortWithinPartitions("part", "closing", "doc_id", "text")
+               .select(F.col("doc_id").cast("string"), "text", "closing"))
     columns = [c.split()[0] for c in COMPARED.split(", ")]
 
     def walk(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, last, first = TaskContext.get().partitionId(), None, None
+        last = None
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["text"]):
+            for doc_id, text, closing in zip(batch["doc_id"], batch["text"], batch["closing"]):
                 own = fingerprint(text)
-                if last is None:
-                    first = text
-                else:
-                    row = list(compared(*last[:2], text, last[2], own))
-                    # Most of an edited text's fingerprint is the text's own; it is written once.
-                    shared = shared_start(row[3][ROOT:], row[4][ROOT:])
-                    row[4] = row[4][:ROOT] + row[4][ROOT + shared:]
-                    rows.append((*row, shared))
-                last = (doc_id, text, own)
-            yield pd.DataFrame(rows, columns=[*columns, "shared"]).assign(part=None, first=None, last=None)
-        if last is not None:
-            yield pd.DataFrame([(last[0], *[None] * 7, part, first, last[1])], columns=[*columns, "shared", "part", "first", "last"])
-
-    walked = materialize(ordered.mapInPandas(walk, COMPARED + ", shared int, part int, first string, last string"),
-                         run_dir(spark, "fingerprints"))
-    ends = walked.where("part is not null")
-    parts = sorted(row[0] for row in ends.select("part").collect())  # one number per partition
-    follows = spark.createDataFrame(list(zip(parts, parts[1:] + parts[:1])), "part int, next int")
-    open_ends = (ends.select("part", "doc_id", "last").join(follows, "part")
-                 .join(ends.select(F.col("part").alias("next"), "first"), "next").select("doc_id", "last", "first"))
-
-    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            ids = batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None)
-            yield pd.DataFrame([compared(*row) for row in zip(ids, batch["last"], batch["first"])], columns=columns)
+                if last is not None:
+                    rows.append(compared(*last[:2], text, last[2], own))
+                last = None if closing else (doc_id, text, own)
+            yield pd.DataFrame(rows, columns=columns)
 
-    mark = F.col("edited_fingerprint")
-    whole = F.concat(mark.substr(1, ROOT), F.col("fingerprint").substr(F.lit(ROOT + 1), F.col("shared")), mark.substr(F.lit(ROOT + 1), F.length(mark)))
-    return walked.where("part is null").withColumn("edited_fingerprint", whole).select(*columns).unionByName(open_ends.mapInPandas(settle, COMPARED))
+    return ordered.mapInPandas(walk, COMPARED.replace("doc_id long", "doc_id string")).withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,3 +45,22 @@ def test_trees_name_the_edited_paragraphs():
     one, other = (merkle.fingerprint("\n".join(text))[0] for text in (lines, changed))
     assert merkle.differing_paragraphs(one, other) == ([10], [5, 11])
     assert merkle.differing_paragraphs(one, one) == ([], [])
+
+
+def test_repetitive_texts_stay_like_their_edited_form():
+    for phrase in ("spam ", "ab", "x", "buy now, pay later; "):
+        text = phrase * (9_000 // len(phrase))
+        changed = merkle.edited(text, letters(8, 5_000))
+        assert merkle.likeness(merkle.fingerprint(text)[1], merkle.fingerprint(changed)[1]) > 0.5
+
+
+def test_each_document_meets_the_next_one(spark):
+    ids = [2**60 + 1, None, 2**60 + 3, 7, 7, -4, 90, 91]
+    rows = [(i, f"text {n} " * n) for n, i in enumerate(ids)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ordered = sorted(rows, key=lambda row: (row[0] is not None, row[0] or 0, row[1]))
+    expected = [merkle.compared(*row, following[1]) for row, following in zip(ordered, ordered[1:] + ordered[:1])]
+    got = [tuple(row) for row in merkle.compare_neighbours(docs).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
+    alone = merkle.compare_neighbours(docs.where("doc_id = 90")).collect()
+    assert [row.near_next for row in alone] == [1.0]
