@@ -158,10 +158,10 @@ def candidates(docs: DataFrame, table: np.ndarray) -> DataFrame:
                         bands.append({"wanted": wanted, "cells": common.view(np.int64)})
                 key = np.array([np.bitwise_xor.reduce(mixed(members)), members.sum()], np.uint64).tobytes() if bands else None
                 rows.append((len(members), key, own, *((members.view(np.int64), bit_sketch(members), bands) if bands else (None,) * 3)))
-            yield pd.DataFrame(rows, columns=["n_shingles", "node", "own", "members", "sketch", "bands"]).assign(
+            yield pd.DataFrame(rows, columns=["n_shingles", "set_hash", "own", "members", "sketch", "bands"]).assign(
                 doc_id=batch["doc_id"].values, text_hash=batch["text_hash"].values)
 
-    schema = ("n_shingles long, node binary, own int, members array<long>, sketch array<long>, "
+    schema = ("n_shingles long, set_hash binary, own int, members array<long>, sketch array<long>, "
               "bands array<struct<wanted:int,cells:array<long>>>, doc_id string, text_hash long")
     # As text, an id beside null ones is not rounded.
     return (docs.select(F.col("doc_id").cast("long").cast("string"), "text", F.xxhash64("text").alias("text_hash"))
@@ -240,20 +240,20 @@ def linked_rows(docs: DataFrame, tables: StepTables | None = None) -> DataFrame:
     """
     tables = tables or StepTables(docs.sparkSession, "near-copy-steps")
     found = tables.write(candidates(docs, shared_cells(docs)), "candidates")
-    maybe = found.where("node is not null")
-    # Texts with equal sets are one node; its first row stands for it.
-    named = tables.write(maybe.groupBy("node").agg(F.min("row").alias("group"), F.min("doc_id").alias("smallest")), "nodes")
-    nodes = named.select("node", "group")
-    looked_up = (maybe.select("node", F.col("n_shingles").alias("n"), "own", F.posexplode("bands").alias("band", "at"))
-                 .select("node", "n", "own", "band", "at.wanted", F.explode("at.cells").alias("cell")).distinct())
+    maybe = found.where("set_hash is not null")
+    # Texts with equal sets are one node. Its first row stands for it, and that row's number is shorter than the set's hash.
+    named = tables.write(maybe.groupBy("set_hash").agg(F.min("row").alias("node"), F.min("doc_id").alias("smallest")), "nodes")
+    nodes = named.select("node", F.col("node").alias("group"))
+    texts = maybe.withColumnRenamed("row", "node").join(named.select("node"), "node", "left_semi")
+    looked_up = (texts.select("node", F.col("n_shingles").alias("n"), "own", F.posexplode("bands").alias("band", "at"))
+                 .select("node", "n", "own", "band", "at.wanted", F.explode("at.cells").alias("cell")))
     looked_up = tables.write(looked_up, "lookups")
     counts = looked_up.groupBy("cell").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     rarest = F.row_number().over(Window.partitionBy("node", "band").orderBy(F.coalesce("texts", F.lit(1)), "cell"))
     cells = (looked_up.join(counts, "cell", "left").withColumn("nth", rarest)
              .where("nth <= wanted and texts > 1").select("node", "n", "own", "cell"))
     cells = tables.write(cells, "cells")
-    sets = (maybe.select("node", "row", "members", "sketch").join(cells.select("node").distinct(), "node")
-            .join(nodes, "node").where(F.col("row") == F.col("group")).select("node", "members", "sketch"))
+    sets = texts.select("node", "members", "sketch").join(cells.select("node").distinct(), "node", "left_semi")
     sets = tables.write(sets, "sets")
 
     groups, left = nodes, cells
@@ -264,9 +264,10 @@ def linked_rows(docs: DataFrame, tables: StepTables | None = None) -> DataFrame:
         done = placed.groupBy("cell").agg(F.min(F.struct("own", "node", "group"))["group"].alias("done"))
         left = placed.join(done, "cell").where("group <> done").select(*cells.columns)
     groups = components(groups, compare(remaining_pairs(placed, sets, tables), sets), tables)
-    smallest = groups.join(named.select("node", "smallest"), "node").groupBy("group").agg(F.min("smallest").alias("smallest"))
-    groups = small_side_join(groups, smallest, ["group"], ["node"])
-    return (found.select("doc_id", "text_hash", "n_shingles", "node").join(groups, "node", "left")
+    groups = groups.join(named, "node")
+    smallest = groups.groupBy("group").agg(F.min("smallest").alias("smallest"))
+    groups = small_side_join(groups.select("set_hash", "group"), smallest, ["group"], ["set_hash"])
+    return (found.select("doc_id", "text_hash", "n_shingles", "set_hash").join(groups, "set_hash", "left")
             .select("doc_id", "text_hash", "n_shingles", "group", "smallest"))
 
 
