@@ -48,3 +48,15 @@ def test_a_reviewer_meets_only_the_start_of_a_long_list(spark):
     assert len(sections) == -(-5000 // reviewers.SECTION)
     assert max(len(s.places) for s in sections) == reviewers.SECTION
     assert [p.item_id for s in sections if s.section == 0 for p in s.places] == [str(i) for i in range(reviewers.SECTION)]
+
+
+def test_reviewers_with_one_taste_share_a_list(spark):
+    recs = spark.range(3000).selectExpr("concat('h', id % 2) AS head_id", "cast(id AS string) AS item_id", "'TAIL' AS segment",
+                                        "1 - id / 10000 AS similarity")
+    ratings = spark.range(900).selectExpr("concat('u', id % 300) AS user_id", "concat('h', id div 300 % 2) AS item_id",
+                                        "4.0D AS rating")
+    sections = reviewers.list_sections(recs)
+    fans, tastes = reviewers.liked_heads(ratings, sections.select("head_id").distinct())
+    assert fans.count() == 300 and sorted(r.heads for r in tastes.collect()) == [["h0", "h1"]]
+    places = sorted(reviewers.merged_lists(tastes, sections, 20).collect(), key=lambda r: r.position)
+    assert [(r.position, r.item_id) for r in places] == [(n, str(n)) for n in range(20)]
