@@ -51,39 +51,54 @@ def lay_out(df: DataFrame, keys: list[str]) -> DataFrame:
         conf.set("spark.sql.adaptive.enabled", adaptive)
 
 
+def numbered_links(links: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, section, targets, n_present)``: the links of each page as one list of page numbers, or several if it is long.
+
+    ``ids`` is ``(page, id, n_added)``; the first ``n_present`` targets of a list are present links.
+    """
+    own = links.join(ids.select("page", "id", F.ceil(F.col("n_added") / SECTION).alias("sections")), "page")
+    named = own.join(ids.select(F.col("page").alias("target"), F.col("id").alias("to")), "target")
+    listed = named.groupBy("id", F.pmod(F.xxhash64("to"), F.col("sections")).alias("section")).agg(
+        F.collect_list(F.when(F.col("present"), F.col("to"))).alias("old"),
+        F.collect_list(F.when(~F.col("present"), F.col("to"))).alias("new"))
+    return listed.select("id", "section", F.concat("old", "new").alias("targets"), F.size("old").alias("n_present"))
+
+
 def visibility(pages: DataFrame, links: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
     """``(page, score, score_added)`` after ``rounds``: by present links only, and by all links.
 
     ``pages`` is ``(page)`` without repeats and ``links`` is from :func:`page_links`.
-    The links are laid out by page once and stay where they are; a round moves
-    only scores and per-target sums combined in each task. A page with very many
-    links is followed in sections by several tasks.
+    Pages are numbered, and the list of each page's links is laid out once and stays
+    where it is; a round moves only scores and per-target sums combined in each task.
+    A page with very many links is followed in sections by several tasks.
     """
     spark = pages.sparkSession
     checkpoint_dir(spark)
     out = run_dir(spark, "visibility")
     degrees = links.groupBy("page").agg(F.count_if("present").alias("n"), F.count(F.lit(1)).alias("n_added"))
-    n_pages = pages.count()
+    ids = materialize(pages.join(degrees, "page", "left").select(
+        "page", F.monotonically_increasing_id().alias("id"), F.coalesce("n", F.lit(0)).alias("n"),
+        F.coalesce("n_added", F.lit(0)).alias("n_added")), f"{out}/pages")
+    n_pages = ids.count()
     even = F.lit(1.0 / max(n_pages, 1))
-    state = materialize(pages.join(degrees, "page", "left").select(
-        "page", F.coalesce("n", F.lit(0)).alias("n"), F.coalesce("n_added", F.lit(0)).alias("n_added"),
-        even.alias("score"), even.alias("score_added")), f"{out}/round-0")
+    state = ids.select("id", "n", "n_added", even.alias("score"), even.alias("score_added"))
+    placed = lay_out(numbered_links(links, ids), ["id", "section"])
     sections = F.ceil(F.col("n_added") / SECTION)
-    placed = links.join(degrees.select("page", sections.alias("sections")), "page").withColumn(
-        "section", F.pmod(F.xxhash64("target"), F.col("sections"))).drop("sections")
-    placed = lay_out(placed, ["page", "section"])
 
     for i in range(1, rounds + 1):
         idle = state.agg(F.coalesce(F.sum(F.when(F.col("n") == 0, F.col("score"))), F.lit(0.0)),
                          F.coalesce(F.sum(F.when(F.col("n_added") == 0, F.col("score_added"))), F.lit(0.0))).first()
         jump = [((1 - damping) + damping * d) / max(n_pages, 1) for d in idle]
         sent = state.where(F.col("n_added") > 0).select(
-            "page", F.try_divide("score", "n").alias("part"), (F.col("score_added") / F.col("n_added")).alias("part_added"),
+            "id", F.try_divide("score", "n").alias("part"), (F.col("score_added") / F.col("n_added")).alias("part_added"),
             F.explode(F.sequence(F.lit(0).cast("long"), sections - 1)).alias("section"))
-        received = placed.join(sent, ["page", "section"]).groupBy(F.col("target").alias("page")).agg(
-            F.sum(F.when(F.col("present"), F.col("part"))).alias("got"), F.sum("part_added").alias("got_added"))
-        state = materialize(state.join(received, "page", "left").select(
-            "page", "n", "n_added",
+        followed = placed.join(sent, ["id", "section"]).select(
+            "n_present", "part", "part_added", F.posexplode("targets").alias("place", "id"))
+        received = followed.groupBy("id").agg(
+            F.sum(F.when(F.col("place") < F.col("n_present"), F.col("part"))).alias("got"),
+            F.sum("part_added").alias("got_added"))
+        state = materialize(state.join(received, "id", "left").select(
+            "id", "n", "n_added",
             (F.lit(jump[0]) + damping * F.coalesce("got", F.lit(0.0))).alias("score"),
             (F.lit(jump[1]) + damping * F.coalesce("got_added", F.lit(0.0))).alias("score_added")), f"{out}/round-{i}")
-    return state.select("page", "score", "score_added")
+    return ids.select("page", "id").join(state, "id").select("page", "score", "score_added")

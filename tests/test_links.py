@@ -50,3 +50,14 @@ def test_laid_out_links_are_joined_in_place(spark):
     plan = links_table.join(scores, "page")._jdf.queryExecution().toString()
     assert plan.split("== Physical Plan ==")[1].count("Exchange hashpartitioning") == 1
     assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+
+
+def test_links_of_a_page_are_one_list(spark, monkeypatch):
+    monkeypatch.setattr(links, "SECTION", 40)
+    ids = spark.range(31).selectExpr("concat('p', id) AS page", "id", "if(id = 0, 60L, 3L) AS n_added")
+    rows = [("p0", f"p{n % 30 + 1}", n < 20) for n in range(60)] + [("p1", "p2", False), ("p1", "p3", True), ("p1", "p4", True)]
+    listed = links.numbered_links(spark.createDataFrame(rows, "page string, target string, present boolean"), ids).collect()
+    assert sorted(r.id for r in listed) == [0, 0, 1]
+    assert sum(len(r.targets) for r in listed if r.id == 0) == 60 and sum(r.n_present for r in listed if r.id == 0) == 20
+    short = next(r for r in listed if r.id == 1)
+    assert short.n_present == 2 and sorted(short.targets[:2]) == [3, 4] and short.targets[2:] == [2]
