@@ -68,8 +68,7 @@ def build_corpus(spark: SparkSession, data_dir: str, threshold: float = _T, text
         corpus = corpus.join(clusters.select("item_id", "cluster"), "item_id", "left")
     corpus = materialize(corpus, f"{out}/corpus")
     if text == DESCRIPTION:
-        rows = documents.description_term_rows(corpus, tables.stop_words(spark, data_dir))
-        tf = terms.term_row_frequencies(rows, ["item_id"])
+        tf = documents.description_term_counts(corpus, tables.stop_words(spark, data_dir))
     elif text == CATEGORIES_CHARS:
         docs = documents.categories_text_char_terms(corpus, inputs.stop_words(spark, data_dir))
         tf = terms.term_frequencies(docs, ["item_id"])

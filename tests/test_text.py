@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caudal.functions.categories import categories_plain, categories_repr, first_category
 from caudal.functions.text import char_terms, last_field, word_pieces
-from caudal.operators import terms
+from caudal.operators import documents, terms
 
 
 def _one(spark, expr, value, schema="v string"):
@@ -66,3 +66,17 @@ def test_hashed_buckets_keep_term_totals(spark):
     assert {r.item_id: r.n for r in hashed.collect()} == {"a": 4, "b": 1}
     b = terms.hashed_term_frequencies(tf, ["item_id"]).select("bucket").collect()
     assert all(0 <= r.bucket < terms.HASH_BUCKETS for r in b)
+
+
+def test_description_words_are_counted_inside_their_row(spark):
+    corpus = spark.createDataFrame([("a", "x the y\tx  x"), ("b", "the the"), ("c", ""), ("d", "y")], "item_id string, description string")
+    stop = spark.createDataFrame([("the",)], "word string")
+    counts = documents.description_term_counts(corpus, stop)
+    assert sorted(tuple(r) for r in counts.collect()) == [("a", "x", 3), ("a", "y", 1), ("d", "y", 1)]
+    docs = spark.createDataFrame([("a", ["x", "y", "x", "w"]), ("b", ["y"]), ("c", [])], "item_id string, terms array<string>")
+    hashed = terms.hashed_term_frequencies(docs, ["item_id"])
+    folded = terms.hashed_term_frequencies(terms.term_frequencies(docs, ["item_id"]), ["item_id"])
+    assert sorted(tuple(r) for r in hashed.collect()) == sorted(tuple(r) for r in folded.collect())
+    assert hashed.dtypes == folded.dtypes
+    for rows in (counts, hashed):
+        assert "Aggregate" not in rows._jdf.queryExecution().executedPlan().toString()
